@@ -8,13 +8,19 @@ parameters come from session settings so a scheduler can pin them:
 * ``salesflow.months`` - look-back of the sales trace in months (default 6);
 * ``salesflow.top_k`` - products per month in the revenue ranking (default 20);
 * ``salesflow.late_days`` - lag that marks a stock log late (default 2);
-* ``salesflow.min_days`` - shelf life that marks a shipment short-dated (default 30).
+* ``salesflow.min_days`` - shelf life that marks a shipment short-dated (default 30);
+* ``salesflow.invoice_ids`` - comma-separated invoices to print (default: the
+  weekly print run, every invoice dated in the seven days before the report date);
+* ``salesflow.recall_lots`` - comma-separated ``item_code:lot_number`` pairs to
+  recall (default: every lot made in the month before the report date).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesflow.functions import as_of_column
 from salesflow.operators import checks, invoices, items, lookups, lots, orders, sales
 from salesflow.plans import billing, trace
 from salesflow.session import fresh_location, storage_root
@@ -115,6 +121,23 @@ def delivered_lots_by_id(spark: SparkSession, root: str) -> DataFrame:
     return lots.delivered_lots_by_id(_tables(spark, root))
 
 
+def recall_list(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Lots to recall as ``(item_code, lot_number)``: ``salesflow.recall_lots`` if set,
+    else every lot made in the month before the report date."""
+    configured = spark.conf.get("salesflow.recall_lots", None)
+    if configured:
+        pairs = [tuple(p.split(":", 1)) for p in configured.split(",") if ":" in p]
+        return spark.createDataFrame(pairs, "item_code string, lot_number string")
+    end = as_of_column(report_as_of(spark))
+    start = F.timestamp_add("MONTH", F.lit(-1), end)
+    return tables.lot.where((F.col("mfg_date") >= start) & (F.col("mfg_date") < end)).select("item_code", "lot_number")
+
+
+def lot_recall(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root)
+    return lots.lot_recall(tables, recall_list(spark, tables))
+
+
 def lot_customer_exposure(spark: SparkSession, root: str) -> DataFrame:
     return lots.lot_customer_exposure(_tables(spark, root))
 
@@ -244,6 +267,25 @@ def billing_report(spark: SparkSession, root: str) -> DataFrame:
     return billing.billing_report(_tables(spark, root))
 
 
+def print_run_invoices(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Invoice ids to print: ``salesflow.invoice_ids`` if set, else every invoice
+    dated in the seven days before the report date (one row per id, nothing
+    collected)."""
+    configured = spark.conf.get("salesflow.invoice_ids", None)
+    if configured:
+        ids = [(int(x),) for x in configured.split(",") if x.strip()]
+        return spark.createDataFrame(ids, "invoice_id bigint")
+    end = as_of_column(report_as_of(spark))
+    start = F.timestamp_add("DAY", F.lit(-7), end)
+    return tables.invoice.where((F.col("invoice_date") >= start) & (F.col("invoice_date") < end)).select("invoice_id")
+
+
+def billing_one_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """The billing dataset of the invoices in today's print run."""
+    tables = _tables(spark, root)
+    return billing.billing_one_invoice(tables, print_run_invoices(spark, tables))
+
+
 def billing_delivery_logs_only(spark: SparkSession, root: str) -> DataFrame:
     return billing.billing_delivery_logs_only(_tables(spark, root))
 

@@ -20,7 +20,8 @@ from salesflow.operators.lots import DELIVERY_DOC
 from salesflow.operators.orders import reference_keys
 from salesflow.sources.tables import MissingTable, Tables
 
-ZERO = F.lit(0).cast("decimal(38,6)")
+def _zero():
+    return F.lit(0).cast("decimal(38,6)")
 
 
 def invoice_total_check(tables: Tables) -> DataFrame:
@@ -30,7 +31,7 @@ def invoice_total_check(tables: Tables) -> DataFrame:
     )
     return (
         tables.invoice.join(lines, F.col("invoice_id") == F.col("l_invoice_id"), "left")
-        .withColumn("lines_total", F.coalesce("lines_sum", ZERO))
+        .withColumn("lines_total", F.coalesce("lines_sum", _zero()))
         .withColumn("difference",
                     (F.col("invoice_total") - (F.col("lines_total") + F.col("tax_total"))).cast("decimal(38,6)"))
         .where(F.col("difference") != 0)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salesflow.functions import broadcast_if_small, days_between, total
 from salesflow.sources.tables import Tables
 
-ZERO = F.lit(0).cast("decimal(38,6)")
+def _zero():
+    return F.lit(0).cast("decimal(38,6)")
 
 
 def _unique_lines(tables: Tables) -> DataFrame:
@@ -48,7 +49,7 @@ def chain_sales_by_month(tables: Tables) -> DataFrame:
         .groupBy("chain", _month("invoice_date").alias("month"))
         .agg(F.countDistinct("customer_code").cast("bigint").alias("customers"),
              F.countDistinct("invoice_id").cast("bigint").alias("invoices"),
-             F.coalesce(total("line_total"), ZERO).alias("amount"))
+             F.coalesce(total("line_total"), _zero()).alias("amount"))
     )
 
 
@@ -66,7 +67,7 @@ def route_daily_load(tables: Tables) -> DataFrame:
         .groupBy("route_code", F.to_date("invoice_date").alias("day"))
         .agg(F.countDistinct("invoice_id").cast("bigint").alias("invoices"),
              F.count(F.lit(1)).cast("bigint").alias("item_lines"),
-             F.coalesce(total(dozens), ZERO).alias("dozens"),
+             F.coalesce(total(dozens), _zero()).alias("dozens"),
              total("line_total").alias("amount"))
     )
 
@@ -80,7 +81,7 @@ def invoice_packaging_summary(tables: Tables) -> DataFrame:
         .groupBy("invoice_id", "packaging_code")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
              total("quantity").alias("quantity"),
-             F.coalesce(total(units), ZERO).alias("units"))
+             F.coalesce(total(units), _zero()).alias("units"))
     )
 
 
