@@ -8,11 +8,11 @@ from salesflow.functions.columns import (
     ref_key,
     total,
 )
-from salesflow.functions.joins import broadcast_if_small, split_null_keys
+from salesflow.functions.joins import broadcast_lookup, split_null_keys
 
 __all__ = [
     "as_of_column",
-    "broadcast_if_small",
+    "broadcast_lookup",
     "cutoff_column",
     "days_between",
     "product_order",

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task. Beyond it the join
-# falls back to a shuffle join and adaptive execution decides at run time.
-BROADCAST_ROW_LIMIT = 200_000
+def broadcast_lookup(df: DataFrame, tables, *sources: str) -> DataFrame:
+    """Mark ``df`` for broadcast if every table it is filtered or projected from is small.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large
-    input, and a lookup that has grown past the bound is joined by shuffle instead.
+    ``df`` must not multiply rows of its ``sources`` (no explode, no join), so their
+    row bound is a bound on ``df``. When a source has grown past the bound the hint
+    is withheld and the planner chooses by estimated size, with adaptive execution
+    switching to a broadcast at run time only if the real size allows it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if all(tables.is_small(s) for s in sources):
         return F.broadcast(df)
     return df
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import broadcast_if_small, total
+from salesflow.functions import broadcast_lookup, total
 from salesflow.operators.lookups import code_names, invoice_text_rows, partner_contacts
 from salesflow.schema import INT, LONG, MONEY, STR
 from salesflow.sources.tables import Tables
@@ -64,8 +64,8 @@ def header_lookups(tables: Tables) -> dict[str, DataFrame]:
     """The four name lookups of an invoice header, keyed like the header's columns.
 
     The code list is a fixed-size table, so its lookups are broadcast once its size
-    is checked; contacts grow with the customer base and are joined by shuffle
-    unless they turn out small.
+    is checked; contacts are exploded from a list per customer and grow with the
+    customer base, so their join is left to the planner's size threshold.
     """
     terms = code_names(tables, "payment_terms", "terms_code", "terms_name")
     shipping = code_names(tables, "shipping_type", "shipping_code", "shipping_name")
@@ -74,10 +74,10 @@ def header_lookups(tables: Tables) -> dict[str, DataFrame]:
         F.col("contact_id").alias("contact_key"), "contact_name"
     )
     return {
-        "terms": broadcast_if_small(terms),
-        "shipping": broadcast_if_small(shipping),
-        "route": broadcast_if_small(route),
-        "contacts": broadcast_if_small(contacts),
+        "terms": broadcast_lookup(terms, tables, "code_list"),
+        "shipping": broadcast_lookup(shipping, tables, "code_list"),
+        "route": broadcast_lookup(route, tables, "code_list"),
+        "contacts": contacts,
     }
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import as_of_column, broadcast_if_small, days_between, total
+from salesflow.functions import as_of_column, days_between, total
 from salesflow.operators.lookups import lot_warehouse_rows
 from salesflow.sources.tables import Tables
 
@@ -242,11 +242,15 @@ def lot_recall(tables: Tables, lots: DataFrame | Iterable[tuple[str, str]]) -> D
     pair selects the lot rows carrying it. One row per lot and document with the
     quantity shipped from that lot.
     """
-    if not isinstance(lots, DataFrame):
+    listed = not isinstance(lots, DataFrame)
+    if listed:
         lots = tables.spark.createDataFrame(list(lots), "item_code string, lot_number string")
     wanted = lots.select(F.col("item_code").alias("want_item"), F.col("lot_number").alias("want_number")).distinct()
+    if listed:
+        # A list given by the caller is already held in memory: its size is known.
+        wanted = F.broadcast(wanted)
     selected = tables.lot.select("lot_id", "item_code", "lot_number").join(
-        broadcast_if_small(wanted),
+        wanted,
         (F.col("item_code") == F.col("want_item")) & (F.col("lot_number") == F.col("want_number")),
         "left_semi",
     ).select(F.col("lot_id").alias("sel_lot_id"), F.col("item_code").alias("sel_item_code"),

@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow import schema as S
 
 
+# Largest table, in rows, whose projections and filters are shipped whole to every
+# task as a join lookup. Beyond it the join is planned by size (shuffle join) and
+# adaptive execution decides at run time.
+BROADCAST_ROW_LIMIT = 200_000
+
+# Paths whose footer already matched the declaration in this process, and row-bound
+# verdicts per table location, so repeated jobs over one root do not repeat them.
+_VALIDATED: set[str] = set()
+_BOUNDED: dict[tuple[str, int], bool] = {}
+
+
 class SchemaMismatch(ValueError):
     """A table's stored columns or types differ from its declaration."""
 
@@ -57,6 +68,7 @@ class Tables:
         self.database = database
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._paths: dict[str, str] = {}
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, **kw) -> "Tables":
@@ -87,10 +99,13 @@ class Tables:
         last: Exception | None = None
         for path in self.locations(name):
             try:
-                if self.check:
+                if self.check and path not in _VALIDATED:
                     # The footer schema decides; the declared schema is then enforced.
                     check_schema(name, self.spark.read.parquet(path))
-                return self.spark.read.schema(S.TABLES[name]).parquet(path)
+                    _VALIDATED.add(path)
+                df = self.spark.read.schema(S.TABLES[name]).parquet(path)
+                self._paths[name] = path
+                return df
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
@@ -104,6 +119,20 @@ class Tables:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def is_small(self, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+        """Whether table ``name`` holds at most ``max_rows`` rows.
+
+        The check reads at most ``max_rows + 1`` rows and is remembered per table
+        location for the life of the process. Any projection or filter of a small
+        table is at most as large, which is what makes it safe to broadcast.
+        """
+        df = self.table(name)
+        where = self._paths.get(name) or f"frame:{id(df)}"
+        key = (where, max_rows)
+        if key not in _BOUNDED:
+            _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
+        return _BOUNDED[key]
+
     def stream(self, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read table ``name`` as a file stream with its declared schema.
 
