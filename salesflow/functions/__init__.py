@@ -8,13 +8,14 @@ from salesflow.functions.columns import (
     ref_key,
     total,
 )
-from salesflow.functions.joins import broadcast_lookup, split_null_keys
+from salesflow.functions.joins import broadcast_lookup, left_join, split_null_keys
 
 __all__ = [
     "as_of_column",
     "broadcast_lookup",
     "cutoff_column",
     "days_between",
+    "left_join",
     "product_order",
     "ref_key",
     "split_null_keys",

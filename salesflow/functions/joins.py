@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 def broadcast_lookup(df: DataFrame, tables, *sources: str) -> DataFrame:
     """Mark ``df`` for broadcast if every table it is filtered or projected from is small.
@@ -19,12 +20,40 @@ def broadcast_lookup(df: DataFrame, tables, *sources: str) -> DataFrame:
 
 
 def split_null_keys(df: DataFrame, keys: list[Column]) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows whose join keys are all set and rows with a NULL key.
-
-    A NULL key never matches, so those rows can skip an outer join entirely instead
-    of piling up in the single shuffle partition that NULL hashes to.
-    """
+    """Split ``df`` into rows whose join keys are all set and rows with a NULL key."""
     cond = F.lit(True)
     for k in keys:
         cond = cond & k.isNotNull()
     return df.where(cond), df.where(~cond)
+
+
+def _spread(col: str, dtype: T.DataType, salt: Column) -> Column:
+    """``col``, or where it is NULL a per-row value of the same type."""
+    if isinstance(dtype, T.LongType):
+        filler = salt
+    elif isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
+        filler = F.pmod(salt, F.lit(2_147_483_647)).cast(dtype)
+    elif isinstance(dtype, T.StringType):
+        filler = F.concat(F.lit("\u0000"), salt.cast("string"))
+    else:
+        filler = salt.cast(dtype)
+    return F.coalesce(F.col(col), filler)
+
+
+def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Left outer equi-join on ``left_col == right_col`` pairs, spreading NULL keys.
+
+    A NULL key never matches, but every row holding one would hash to the same
+    shuffle partition (lines without invoice, text lines without a number, lines
+    without lot movements) and make one task do a large share of the work. Here a
+    NULL key is replaced by a hash of the whole row for partitioning only, and the
+    join condition also requires the original key to be set, so such rows are
+    spread evenly and still come out unmatched. Nothing is computed twice.
+    Column names of the two sides must be distinct.
+    """
+    types = {f.name: f.dataType for f in left.schema.fields}
+    salt = F.xxhash64(*[F.col(c) for c in left.columns])
+    cond = F.lit(True)
+    for lcol, rcol in pairs:
+        cond = cond & (_spread(lcol, types[lcol], salt) == F.col(rcol)) & F.col(lcol).isNotNull()
+    return left.join(right, cond, "left")

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import as_of_column, days_between, total
+from salesflow.functions import as_of_column, days_between, left_join, total
 from salesflow.operators.lookups import lot_warehouse_rows
 from salesflow.sources.tables import Tables
 
@@ -68,16 +68,8 @@ def attach_lots(lines: DataFrame, movements: DataFrame, stock: DataFrame) -> Dat
         F.col("doc_id").alias("move_doc_id"), F.col("item_code").alias("move_item_code"),
         F.col("log_id").alias("move_log_id"), "issued_qty", F.col("lot_id").alias("move_lot_id"),
     )
-    out = lines.join(
-        moves,
-        (F.col("base_doc_id") == F.col("move_doc_id")) & (F.col("item_code") == F.col("move_item_code")),
-        "left",
-    )
-    out = out.join(
-        stock,
-        (F.col("move_lot_id") == F.col("stock_lot_id")) & (F.col("warehouse_code") == F.col("stock_warehouse")),
-        "left",
-    )
+    out = left_join(lines, moves, [("base_doc_id", "move_doc_id"), ("item_code", "move_item_code")])
+    out = left_join(out, stock, [("move_lot_id", "stock_lot_id"), ("warehouse_code", "stock_warehouse")])
     return out.drop("move_item_code", "stock_warehouse")
 
 
@@ -133,11 +125,7 @@ def attach_delivered_lots(lines: DataFrame, doc_col: str, item_col: str, *, tabl
     (plus helper columns); unmatched lines keep one row of NULLs.
     """
     chain = logs_with_lots(tables, lot_by=lot_by)
-    return lines.join(
-        chain,
-        (F.col(doc_col) == F.col("dlog_doc_id")) & (F.col(item_col) == F.col("dlog_item_code")),
-        "left",
-    )
+    return left_join(lines, chain, [(doc_col, "dlog_doc_id"), (item_col, "dlog_item_code")])
 
 
 def delivered_lots(tables: Tables, *, lot_by: str = "seq") -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import as_of_column, cutoff_column, days_between, ref_key, total
+from salesflow.functions import as_of_column, cutoff_column, days_between, left_join, ref_key, total
 from salesflow.sources.tables import Tables
 
 # Order lines that are never traced (the pallet line).
@@ -103,14 +103,9 @@ def attach_invoices_by_target(lines: DataFrame, tables: Tables) -> DataFrame:
         F.col("warehouse_code").alias("il_warehouse_code"),
         F.col("quantity").alias("invoiced_qty"), F.col("price").alias("invoiced_price"),
     )
-    out = lines.join(
-        inv_lines,
-        (F.col("target_doc_id") == F.col("il_base_doc_id"))
-        & (F.col("item_code") == F.col("il_item_code"))
-        & (F.col("warehouse_code") == F.col("il_warehouse_code")),
-        "left",
-    )
-    return out.join(_invoice_header(tables), F.col("il_invoice_id") == F.col("h_invoice_id"), "left")
+    out = left_join(lines, inv_lines, [("target_doc_id", "il_base_doc_id"), ("item_code", "il_item_code"),
+                                       ("warehouse_code", "il_warehouse_code")])
+    return left_join(out, _invoice_header(tables), [("il_invoice_id", "h_invoice_id")])
 
 
 def invoices_by_target(tables: Tables) -> DataFrame:
@@ -193,9 +188,8 @@ def attach_delivery_numbers(lines: DataFrame, tables: Tables) -> DataFrame:
     dl = delivery_lines(tables).select(
         F.col("delivery_id").alias("dlv_id"), F.col("line_num").alias("dlv_line_num"), "delivery_number"
     )
-    return lines.join(
-        dl, (F.col("base_doc_id") == F.col("dlv_id")) & (F.col("line_num") == F.col("dlv_line_num")), "left"
-    ).withColumnRenamed("dlv_id", "delivery_id").drop("dlv_line_num")
+    return left_join(lines, dl, [("base_doc_id", "dlv_id"), ("line_num", "dlv_line_num")]).withColumnRenamed(
+        "dlv_id", "delivery_id").drop("dlv_line_num")
 
 
 def invoice_line_deliveries(tables: Tables) -> DataFrame:
