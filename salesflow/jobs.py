@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import as_of_column
-from salesflow.operators import checks, invoices, items, lookups, lots, orders, sales
+from salesflow.operators import checks, fefo, invoices, items, lookups, lots, orders, sales
 from salesflow.plans import billing, trace
 from salesflow.session import fresh_location, storage_root
 from salesflow.sources.tables import Tables
@@ -333,7 +333,7 @@ def customer_ref_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fefo_violations(spark: SparkSession, root: str) -> DataFrame:
-    return lots.fefo_violations(_tables(spark, root))
+    return fefo.fefo_violations(_tables(spark, root))
 
 
 # Sales summaries ---------------------------------------------------------------------------

@@ -28,7 +28,7 @@ def test_every_report_has_reference_sql_or_a_reason():
     without = {name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
                and getattr(getattr(jobs, name), "__module__", "") == "salesflow.jobs"} - set(REPORTS)
     # Approximate reports are checked for accuracy instead; the rest are helpers.
-    assert without <= {"approx_lot_customers", "approx_lead_time_quantiles", "fefo_violations",
+    assert without <= {"approx_lot_customers", "approx_lead_time_quantiles",
                        "print_run_invoices", "recall_list", "report_as_of"}
 
 
