@@ -8,7 +8,7 @@ from salesflow.functions.columns import (
     ref_key,
     total,
 )
-from salesflow.functions.joins import broadcast_lookup, left_join, split_null_keys
+from salesflow.functions.joins import broadcast_lookup, left_join
 
 __all__ = [
     "as_of_column",
@@ -18,6 +18,5 @@ __all__ = [
     "left_join",
     "product_order",
     "ref_key",
-    "split_null_keys",
     "total",
 ]

@@ -19,14 +19,6 @@ def broadcast_lookup(df: DataFrame, tables, *sources: str) -> DataFrame:
     return df
 
 
-def split_null_keys(df: DataFrame, keys: list[Column]) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows whose join keys are all set and rows with a NULL key."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & k.isNotNull()
-    return df.where(cond), df.where(~cond)
-
-
 def _spread(col: str, dtype: T.DataType, salt: Column) -> Column:
     """``col``, or where it is NULL a per-row value of the same type."""
     if isinstance(dtype, T.LongType):

@@ -17,6 +17,8 @@ parameters come from session settings so a scheduler can pin them:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,8 +258,7 @@ def sales_trace_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _root_tag(root: str) -> str:
-    import hashlib
-
+    """A short stable name for a data root, so each root keeps its own snapshots."""
     return hashlib.sha1(root.encode()).hexdigest()[:12]
 
 

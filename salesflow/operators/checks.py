@@ -196,7 +196,7 @@ def customer_ref_collisions(tables: Tables) -> DataFrame:
     )
 
 
-def _profile_one(spark: SparkSession, name: str, df: DataFrame, schema_ok: bool) -> DataFrame:
+def _profile_one(name: str, df: DataFrame, schema_ok: bool) -> DataFrame:
     key = df.columns[0]
     per_content = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return per_content.agg(
@@ -230,5 +230,5 @@ def input_profile(spark: SparkSession, root: str, tables: Tables | None = None)
         if raw is None:
             raise MissingTable(f"table {name} not found under {root}")
         problems = [p for p in S.schema_differences(raw.schema, declared) if not p.startswith("undeclared")]
-        parts.append(_profile_one(spark, name, raw, not problems))
+        parts.append(_profile_one(name, raw, not problems))
     return reduce(DataFrame.unionByName, parts)

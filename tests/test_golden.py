@@ -7,7 +7,7 @@ import pytest
 
 from salesflow.operators import orders
 from salesflow.plans import billing, trace
-from tests.builders import dec, make_tables, ts
+from tests.builders import dec, make_tables
 
 AS_OF = "2023-08-31 00:00:00"  # six months back clamps to 2023-02-28 00:00:00
 
