@@ -243,7 +243,9 @@ def lot_recall(tables: Tables, lots: DataFrame | Iterable[tuple[str, str]]) -> D
         "left_semi",
     ).select(F.col("lot_id").alias("sel_lot_id"), F.col("item_code").alias("sel_item_code"),
              F.col("lot_number").alias("sel_lot_number"))
-    per_doc = shipments(tables).groupBy("lot_id", "doc_type", "doc_id").agg(
+    # Only the recalled lots' shipments are aggregated.
+    recalled = shipments(tables).join(selected, F.col("lot_id") == F.col("sel_lot_id"), "left_semi")
+    per_doc = recalled.groupBy("lot_id", "doc_type", "doc_id").agg(
         F.max("doc_number").alias("doc_number"),
         F.max("doc_date").alias("doc_date"),
         F.max("customer_code").alias("customer_code"),

@@ -100,10 +100,11 @@ class Tables:
         for path in self.locations(name):
             try:
                 if self.check and path not in _VALIDATED:
-                    # The footer schema decides; the declared schema is then enforced.
-                    check_schema(name, self.spark.read.parquet(path))
+                    # The footer schema decides; the checked frame is then used as is.
+                    df = check_schema(name, self.spark.read.parquet(path))
                     _VALIDATED.add(path)
-                df = self.spark.read.schema(S.TABLES[name]).parquet(path)
+                else:
+                    df = self.spark.read.schema(S.TABLES[name]).parquet(path)
                 self._paths[name] = path
                 return df
             except AnalysisException as exc:
