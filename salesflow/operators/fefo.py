@@ -86,8 +86,10 @@ def fefo_violations(tables: Tables) -> DataFrame:
         F.col("lot_item").alias("item_code"), "warehouse_code", "log_date", "log_id", "day", "expiry_date", "sign"
     )
 
+    # Ranks cover every lot's (product, expiry) and every shipment's (product, expiry),
+    # a superset of the values compared, so rank order is expiry order.
     ranks = _ranked(
-        events.select(F.col("item_code").alias("r_item"), F.col("expiry_date").alias("r_expiry"))
+        lots.select(F.col("lot_item").alias("r_item"), F.col("expiry_date").alias("r_expiry"))
         .unionByName(ships.select(F.col("item_code").alias("r_item"), F.col("expiry_date").alias("r_expiry")))
     )
     def with_rank(df: DataFrame) -> DataFrame:
