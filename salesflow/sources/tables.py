@@ -49,7 +49,9 @@ class Tables:
     ``root`` is the company's data root; table ``name`` is read from
     ``{root}/{name}.parquet`` or, failing that, the directory ``{root}/{name}``.
     ``layout`` overrides the relative location of individual tables, and
-    ``frames`` supplies ready DataFrames (for example from another source).
+    ``frames`` supplies ready DataFrames from any other source, for example
+    ``spark.read.jdbc(...)`` renamed to the declared columns; they are checked
+    against the declaration like files.
     """
 
     def __init__(
@@ -69,6 +71,7 @@ class Tables:
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._paths: dict[str, str] = {}
+        self._checked: set[str] = set()
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, **kw) -> "Tables":
@@ -118,6 +121,10 @@ class Tables:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
             self._frames[name] = self._read(name)
+        elif self.check and name not in self._checked:
+            # Frames handed in (from JDBC, another catalog, a test) meet the same check.
+            self._frames[name] = check_schema(name, self._frames[name])
+        self._checked.add(name)
         return self._frames[name]
 
     def is_small(self, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
