@@ -95,3 +95,67 @@ def test_reference_keys_ignore_case_and_trailing_blanks(spark, ref, pad, upper):
     keys = {r.doc_kind: r.ref_key for r in orders.reference_keys(tables).collect()}
     assert keys["order"] == keys["invoice"]
     assert (keys["order"] is None) == (ref.rstrip(" ") == "")
+
+
+movement = st.tuples(
+    st.integers(0, 3),                                    # day
+    st.integers(1, 6),                                    # log id
+    st.sampled_from(["W1", "W2"]),                        # warehouse
+    st.integers(1, 4),                                    # lot
+    st.integers(-5, 5),                                   # quantity
+    st.sampled_from([15, 13, 59]),                        # document type
+)
+
+
+def fefo_brute_force(logs, lines, lot_rows):
+    """Direct definition: compare every shipment with every other lot of its product."""
+    ledger = []
+    for (log_id, day, wh, atype) in logs:
+        for (l_log, item, qty, lot) in lines:
+            if l_log == log_id:
+                ledger.append((day, log_id, wh, atype, item, lot, qty))
+    expiry = {lot: exp for lot, _, exp in lot_rows}
+    lot_item = {lot: item for lot, item, _ in lot_rows}
+    out = {}
+    for (day, log_id, wh, atype, item, lot, qty) in ledger:
+        if qty >= 0 or atype not in (15, 13) or expiry.get(lot) is None:
+            continue
+        older = 0
+        for other, exp in expiry.items():
+            if exp is None or lot_item[other] != item or not exp < expiry[lot]:
+                continue
+            bal = sum(q for (d, lid, w, _, _, lt, q) in ledger
+                      if lt == other and w == wh and (d, lid) < (day, log_id))
+            older += bal > 0
+        if older:
+            out[(log_id, lot)] = max(out.get((log_id, lot), 0), older)
+    return out
+
+
+@SETTINGS
+@given(st.lists(movement, min_size=1, max_size=30),
+       st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=4, max_size=4))
+def test_fefo_matches_brute_force(spark, moves, expiry_days):
+    from salesflow.operators.fefo import fefo_violations
+
+    base = dt.datetime(2026, 5, 1)
+    logs = {}
+    for day, log_id, wh, _lot, _qty, atype in moves:
+        logs.setdefault(log_id, (log_id, day, wh, atype))
+    lines = [(log_id, "P", qty, lot) for day, log_id, wh, lot, qty, atype in moves]
+    lot_rows = [(lot, "P", None if e is None else base + dt.timedelta(days=30 + e))
+                for lot, e in zip(range(1, 5), expiry_days)]
+    tables = make_tables(
+        spark,
+        stock_log=[dict(log_id=lid, doc_id=lid, apply_type=atype, doc_line=0, item_code="P", item_name="p",
+                        doc_qty=0, defined_qty=1, stock_effect=1, warehouse_code=wh,
+                        log_date=base + dt.timedelta(days=day), created_at=base)
+                   for lid, day, wh, atype in logs.values()],
+        stock_log_line=[dict(log_id=lid, item_code=item, quantity=qty, lot_id=lot, lot_seq=lot)
+                        for lid, item, qty, lot in lines],
+        lot=[dict(lot_id=lot, item_code=item, lot_seq=lot, lot_number=f"L{lot}", mfg_date=base, expiry_date=exp)
+             for lot, item, exp in lot_rows],
+    )
+    got = {(r.log_id, r.lot_id): r.older_lots for r in fefo_violations(tables).collect()}
+    want = fefo_brute_force(list(logs.values()), lines, lot_rows)
+    assert got == want
