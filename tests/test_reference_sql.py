@@ -1,7 +1,7 @@
 """Every report against the SQL stored beside its code, on two samples.
 
-The SQL states each report's rows in the original join order, independent of the
-reordered Spark plans; rows are compared as multisets.
+The SQL states each report's rows joined in the order that defines them,
+independent of the reordered Spark plans; rows are compared as multisets.
 """
 
 from __future__ import annotations
