@@ -9,6 +9,9 @@ parameters come from session settings so a scheduler can pin them:
 * ``salesflow.top_k`` - products per month in the revenue ranking (default 20);
 * ``salesflow.late_days`` - lag that marks a stock log late (default 2);
 * ``salesflow.min_days`` - shelf life that marks a shipment short-dated (default 30);
+* ``salesflow.stream.location`` - a stable folder for the streaming jobs' sinks and
+  checkpoints, so a rerun resumes where the last one stopped (default: a fresh
+  folder per run under the storage root);
 * ``salesflow.invoice_ids`` - comma-separated invoices to print (default: the
   weekly print run, every invoice dated in the seven days before the report date);
 * ``salesflow.recall_lots`` - comma-separated ``item_code:lot_number`` pairs to
@@ -369,25 +372,32 @@ def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams ----------------------------------------------------------------------------------------
 
+def _stream_location(spark: SparkSession, name: str, root: str) -> str:
+    stable = spark.conf.get("salesflow.stream.location", None)
+    if stable:
+        return f"{stable.rstrip('/')}/{name}/{_root_tag(root)}"
+    return fresh_location(spark, name)
+
+
 def stream_lot_movements(spark: SparkSession, root: str) -> DataFrame:
     from salesflow.streaming import lot_movements_stream
 
-    return lot_movements_stream.run(_tables(spark, root), fresh_location(spark, "stream_lot_movements"))
+    return lot_movements_stream.run(_tables(spark, root), _stream_location(spark, "stream_lot_movements", root))
 
 
 def stream_invoice_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     from salesflow.streaming import invoice_line_dedup
 
-    return invoice_line_dedup.run(_tables(spark, root), fresh_location(spark, "stream_invoice_line_dedup"))
+    return invoice_line_dedup.run(_tables(spark, root), _stream_location(spark, "stream_invoice_line_dedup", root))
 
 
 def stream_daily_item_issues(spark: SparkSession, root: str) -> DataFrame:
     from salesflow.streaming import daily_item_issues
 
-    return daily_item_issues.run(_tables(spark, root), fresh_location(spark, "stream_daily_item_issues"))
+    return daily_item_issues.run(_tables(spark, root), _stream_location(spark, "stream_daily_item_issues", root))
 
 
 def stream_late_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from salesflow.streaming import late_log_quarantine
 
-    return late_log_quarantine.run(_tables(spark, root), fresh_location(spark, "stream_late_log_quarantine"))
+    return late_log_quarantine.run(_tables(spark, root), _stream_location(spark, "stream_late_log_quarantine", root))

@@ -1,7 +1,8 @@
 """Keep the lot-movement table current as stock log lines arrive.
 
 Each micro-batch of new lot lines is joined to the stock log headers read afresh,
-so headers written since the stream started are seen. Zero quantities are
+so headers written since the stream started are seen; only headers within the
+batch's log-id range are read. Zero quantities are
 dropped and issues read positive, exactly as the batch lot movements. Batches
 land as partitions of the sink, rewritten whole on replay, and the checkpoint
 records which files were consumed, so a restart neither loses nor repeats rows.
@@ -41,7 +42,18 @@ def start(lines: DataFrame, headers: Callable[[], DataFrame], sink: str, checkpo
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(movements_of(batch, headers()), batch_id, sink)
+        batch = batch.persist()
+        try:
+            lo, hi = batch.agg(F.min("log_id"), F.max("log_id")).first()
+            if lo is None:
+                return
+            # Log ids are assigned in entry order, so the headers a batch needs lie in
+            # its id range; the range filter reaches the Parquet row-group statistics
+            # instead of scanning every header for every batch.
+            needed = headers().where(F.col("log_id").between(lo, hi))
+            write_batch_partition(movements_of(batch, needed), batch_id, sink)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
