@@ -41,6 +41,7 @@ def _conf(spark: SparkSession, key: str, default: str) -> str:
 
 
 def report_as_of(spark: SparkSession) -> str:
+    """The report date: ``salesflow.as_of`` if set, else ``DEFAULT_REPORT_DATE``."""
     return _conf(spark, "as_of", DEFAULT_REPORT_DATE)
 
 
@@ -55,74 +56,92 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 # Loading and flattening -----------------------------------------------------
 
 def invoice_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice headers as stored, every scalar column."""
     return _invoice_headers(_tables(spark, root))
 
 
 def code_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the four lookups, with ``int_code`` for the lists keyed by integers."""
     return lookups.code_lookup(_tables(spark, root))
 
 
 def partner_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of each customer's contact list."""
     return lookups.partner_contacts(_tables(spark, root))
 
 
 def lot_warehouse_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of each lot's warehouse list."""
     return lookups.lot_warehouse_rows(_tables(spark, root))
 
 
 def invoice_text_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per free-text line of each invoice, with its 0-based position."""
     return lookups.invoice_text_rows(_tables(spark, root))
 
 
 def input_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row, repeat and key counts of the twelve tables, and whether each matches its declared
+    schema. A missing table fails the run."""
     return checks.input_profile(spark, root)
 
 
 # Invoices and products ------------------------------------------------------
 
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Printable invoice lines: item lines stacked with the invoice's free-text lines."""
     return invoices.invoice_lines(_tables(spark, root))
 
 
 def invoice_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice subtotal over every stored item line, hidden and code-less lines included."""
     return invoices.invoice_subtotals(_tables(spark, root))
 
 
 def invoice_line_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity and amount per (invoice, line number), repeated rows each counted."""
     return invoices.invoice_line_sums(_tables(spark, root))
 
 
 def invoice_context(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice header with customer, contact, terms, shipping and route names."""
     return invoices.invoice_context(_tables(spark, root))
 
 
 def item_base_map(spark: SparkSession, root: str) -> DataFrame:
+    """Product to base product, with the base product's dozens (NULL if it names no item)."""
     return items.item_base_map(_tables(spark, root))
 
 
 def item_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Each product with its print rank, packaging name and base product."""
     return items.item_catalog(_tables(spark, root))
 
 
 def item_base_root(spark: SparkSession, root: str) -> DataFrame:
+    """Follow base-product links from every product to its root."""
     return items.item_base_root(_tables(spark, root))
 
 
 # Lots ------------------------------------------------------------------------
 
 def lot_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Non-zero lot quantities of every stock transaction, issues reading positive."""
     return lots.lot_movements(_tables(spark, root))
 
 
 def invoice_line_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Each printable invoice line with its lot movements, lot number and expiry."""
     return lots.invoice_line_lots(_tables(spark, root))
 
 
 def delivered_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Lots shipped for each invoice line through its base delivery's stock logs."""
     return lots.delivered_lots(_tables(spark, root))
 
 
 def delivered_lots_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`delivered_lots`, finding the lot by its id."""
     return lots.delivered_lots_by_id(_tables(spark, root))
 
 
@@ -139,111 +158,141 @@ def recall_list(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def lot_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Forward trace for a recall of the lots in ``recall_list``."""
     tables = _tables(spark, root)
     return lots.lot_recall(tables, recall_list(spark, tables))
 
 
 def lot_customer_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per lot: customers and documents reached, quantity shipped, first and last shipment."""
     return lots.lot_customer_exposure(_tables(spark, root))
 
 
 def approx_lot_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per lot, a HyperLogLog estimate of the distinct customers it reached."""
     return lots.approx_lot_customers(_tables(spark, root))
 
 
 def customer_lot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Backward trace: per customer, product and lot, the quantity received and when."""
     return lots.customer_lot_history(_tables(spark, root))
 
 
 def short_dated_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments of lots with fewer than ``salesflow.min_days`` left before expiry."""
     return lots.short_dated_shipments(_tables(spark, root), int(_conf(spark, "min_days", "30")))
 
 
 def lot_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Received, issued and net quantity of every lot in every warehouse it moved in."""
     return lots.lot_stock_balance(_tables(spark, root))
 
 
 def expired_stock_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse holdings of lots whose expiry date lies before the report date."""
     return lots.expired_stock_on_hand(_tables(spark, root), report_as_of(spark))
 
 
 # Orders and deliveries --------------------------------------------------------
 
 def open_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Recent lines of open, uncancelled orders, pallets excluded."""
     return orders.open_order_lines(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
 def closed_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Recent lines of closed, uncancelled orders with a customer reference and no base document;
+    pallets excluded."""
     return orders.closed_order_lines(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
 def order_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with the delivery lines of its order and item."""
     return orders.order_deliveries(_tables(spark, root))
 
 
 def invoices_by_target(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with the invoice lines of the delivery it targets."""
     return orders.invoices_by_target(_tables(spark, root))
 
 
 def invoices_by_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Closed order lines matched to invoices, and their lines, by purchase reference."""
     return orders.invoices_by_reference(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
 def reference_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Matching keys of the purchase references on orders and invoices."""
     return orders.reference_keys(_tables(spark, root))
 
 
 def delivery_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery headers with the line numbers they carry (NULL for a delivery without lines)."""
     return orders.delivery_lines(_tables(spark, root))
 
 
 def invoice_line_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Printable invoice lines with the delivery number found for each."""
     return orders.invoice_line_deliveries(_tables(spark, root))
 
 
 def order_fulfillment(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered, delivered and invoiced quantity of every order line, line to line."""
     return orders.order_fulfillment(_tables(spark, root)).drop("ship_date", "price")
 
 
 def backorders(spark: SparkSession, root: str) -> DataFrame:
+    """Open order lines still waiting for stock, with the open quantity and whether the earliest
+    ship date has passed ``as_of``."""
     return orders.backorders(_tables(spark, root), report_as_of(spark))
 
 
 def open_order_book(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the value of ordered but undelivered goods on open orders."""
     return orders.open_order_book(_tables(spark, root))
 
 
 def split_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Orders shipped in two or more deliveries, with the first and last delivery date."""
     return orders.split_deliveries(_tables(spark, root))
 
 
 def order_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days from order to first delivery and to first invoice, per delivered order."""
     return orders.order_cycle_times(_tables(spark, root))
 
 
 def uninvoiced_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct delivery lines of live deliveries that no invoice line bills yet."""
     return orders.uninvoiced_deliveries(_tables(spark, root), report_as_of(spark))
 
 
 def cancelled_order_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled orders that were nevertheless delivered, with delivered and invoiced quantities
+    (identical repeated rows counted once)."""
     return orders.cancelled_order_activity(_tables(spark, root))
 
 
 # Sales trace --------------------------------------------------------------------
 
 def trace_open(spark: SparkSession, root: str) -> DataFrame:
+    """Open-order lot trace at the report date (unsorted)."""
     return trace.trace_open(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
 def trace_closed(spark: SparkSession, root: str) -> DataFrame:
+    """Closed-order lot trace through purchase references at the report date (unsorted)."""
     return trace.trace_closed(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
 def sales_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Both branches stacked; sorted by status, order number and customer unless ``sort=False``
+    (``Closed`` before ``Open``, NULL customers first)."""
     return trace.sales_trace(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
 def sales_trace_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The sales trace with the order id, branch number (2 open, 3 closed) and log id."""
     return trace.sales_trace_audit(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
@@ -268,6 +317,7 @@ def _root_tag(root: str) -> str:
 # Billing ---------------------------------------------------------------------------
 
 def billing_report(spark: SparkSession, root: str) -> DataFrame:
+    """The customer billing dataset over every invoice of a known customer."""
     return billing.billing_report(_tables(spark, root))
 
 
@@ -285,88 +335,110 @@ def print_run_invoices(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def billing_one_invoice(spark: SparkSession, root: str) -> DataFrame:
-    """The billing dataset of the invoices in today's print run."""
+    """The billing dataset of the invoices in the print run (see ``print_run_invoices``)."""
     tables = _tables(spark, root)
     return billing.billing_one_invoice(tables, print_run_invoices(spark, tables))
 
 
 def billing_delivery_logs_only(spark: SparkSession, root: str) -> DataFrame:
+    """The billing dataset attaching only real delivery stock issues as lot movements."""
     return billing.billing_delivery_logs_only(_tables(spark, root))
 
 
 # Checks and reconciliations ------------------------------------------------------------
 
 def invoice_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose stored total differs from the sum of all their lines plus tax."""
     return checks.invoice_total_check(_tables(spark, root))
 
 
 def line_amount_check(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines whose amount is off quantity x price (rounded to cents) by more than
+    ``tolerance``."""
     return checks.line_amount_check(_tables(spark, root))
 
 
 def duplicate_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice line numbers held by several rows: how many rows, how many distinct."""
     return checks.duplicate_invoice_lines(_tables(spark, root))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Per reference check, the rows and distinct values pointing to no row."""
     return checks.orphan_references(_tables(spark, root))
 
 
 def line_number_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines numbered differently from the delivery line they bill, and whether a delivery
+    line with the invoice line's own number exists (it would be shown)."""
     return checks.line_number_drift(_tables(spark, root))
 
 
 def delivery_invoice_qty_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery lines billed for another quantity than delivered (repeated rows once)."""
     return checks.delivery_invoice_qty_mismatch(_tables(spark, root))
 
 
 def foreign_log_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Stock logs of other document types that share an invoice line's base document id and item,
+    and so are attached by the billing dataset."""
     return checks.foreign_log_matches(_tables(spark, root))
 
 
 def late_stock_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Stock logs entered more than ``salesflow.late_days`` whole days after posting."""
     return checks.late_stock_logs(_tables(spark, root), int(_conf(spark, "late_days", "2")))
 
 
 def reference_cross_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Order and invoice pairs sharing a purchase reference but not a customer."""
     return checks.reference_cross_matches(_tables(spark, root))
 
 
 def customer_ref_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase references used by two or more customers, with document counts."""
     return checks.customer_ref_collisions(_tables(spark, root))
 
 
 def fefo_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments made while an earlier-expiring lot of the product was in stock there."""
     return fefo.fefo_violations(_tables(spark, root))
 
 
 # Sales summaries ---------------------------------------------------------------------------
 
 def item_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced quantity and amount per product and calendar month."""
     return sales.item_sales_by_month(_tables(spark, root))
 
 
 def chain_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced amount per normalised retail chain and month."""
     return sales.chain_sales_by_month(_tables(spark, root))
 
 
 def route_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and day: invoices, item lines, dozens and amount."""
     return sales.route_daily_load(_tables(spark, root))
 
 
 def invoice_packaging_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice and packaging type: lines, quantity and units for the delivery slip."""
     return sales.invoice_packaging_summary(_tables(spark, root))
 
 
 def top_items_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ``salesflow.top_k`` products with the highest invoiced amount in each month."""
     return sales.top_items_by_revenue(_tables(spark, root), int(_conf(spark, "top_k", "20")))
 
 
 def customer_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each invoiced price per customer and product with the change from the previous line."""
     return sales.customer_price_history(_tables(spark, root))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of order-to-delivery days per product."""
     return sales.approx_lead_time_quantiles(_tables(spark, root))
 
 
@@ -380,24 +452,28 @@ def _stream_location(spark: SparkSession, name: str, root: str) -> str:
 
 
 def stream_lot_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the lot-movement table current as stock log lines arrive; returns the sink."""
     from salesflow.streaming import lot_movements_stream
 
     return lot_movements_stream.run(_tables(spark, root), _stream_location(spark, "stream_lot_movements", root))
 
 
 def stream_invoice_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest invoice lines continuously, dropping exact repeats of rows already received."""
     from salesflow.streaming import invoice_line_dedup
 
     return invoice_line_dedup.run(_tables(spark, root), _stream_location(spark, "stream_invoice_line_dedup", root))
 
 
 def stream_daily_item_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily issued quantity per product, updated as stock logs arrive."""
     from salesflow.streaming import daily_item_issues
 
     return daily_item_issues.run(_tables(spark, root), _stream_location(spark, "stream_daily_item_issues", root))
 
 
 def stream_late_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Route stock logs entered more than a week after posting to a quarantine table."""
     from salesflow.streaming import late_log_quarantine
 
     return late_log_quarantine.run(_tables(spark, root), _stream_location(spark, "stream_late_log_quarantine", root))
