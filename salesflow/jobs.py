@@ -286,8 +286,7 @@ def trace_closed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_trace(spark: SparkSession, root: str) -> DataFrame:
-    """Both branches stacked; sorted by status, order number and customer unless ``sort=False``
-    (``Closed`` before ``Open``, NULL customers first)."""
+    """The sales trace at the report date, sorted by status, order number and customer."""
     return trace.sales_trace(_tables(spark, root), report_as_of(spark), _months(spark))
 
 
