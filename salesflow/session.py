@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce small shuffle partitions up to the advisory size rather than keeping
+    # one per core: on a large cluster the initial count is set high on purpose.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
@@ -22,13 +25,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes of shuffled data per initial shuffle partition when sizing a session from
+# the input size; adaptive execution then merges partitions that come out small.
+SHUFFLE_BYTES_PER_PARTITION = 200 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """Initial shuffle partitions for reports over ``input_bytes`` of extracts.
+
+    The widest shuffles move about as much data as the fact tables hold, so one
+    partition per ~200 MB keeps every task's share in memory; e.g. about 500,000
+    for 100 TB.
+    """
+    return max(minimum, -(-int(input_bytes) // SHUFFLE_BYTES_PER_PARTITION))
+
+
 def build_session(master: str | None = None, app_name: str = "salesflow",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``conf`` entries take precedence."""
+                  conf: dict[str, str] | None = None, *, input_bytes: int | None = None) -> SparkSession:
+    """A session with the recommended settings; ``conf`` entries take precedence.
+
+    ``input_bytes`` (the size of the extracts) sets the initial shuffle partitions.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    sized = {} if input_bytes is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes))}
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)

@@ -17,6 +17,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+        # Checkpoint only the changes of each batch instead of whole state snapshots.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
