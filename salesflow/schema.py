@@ -109,6 +109,25 @@ TABLES: dict[str, T.StructType] = {
 }
 
 
+# Hand-typed code columns that identify master data and take part in joins. With
+# ``normalize_codes`` they are compared the way a case-insensitive collation that
+# ignores trailing blanks would compare them.
+CODE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "sales_order": ("customer_code",),
+    "sales_order_line": ("item_code", "warehouse_code"),
+    "delivery": ("customer_code",),
+    "delivery_line": ("item_code", "warehouse_code"),
+    "invoice": ("customer_code", "parent_customer_code", "pay_to_code", "route_code"),
+    "invoice_line": ("item_code", "warehouse_code"),
+    "stock_log": ("item_code", "warehouse_code"),
+    "stock_log_line": ("item_code",),
+    "lot": ("item_code",),
+    "business_partner": ("customer_code", "parent_code"),
+    "item": ("item_code", "packaging_code", "base_item_code"),
+    "code_list": ("code",),
+}
+
+
 def strip_nullability(dtype: T.DataType) -> T.DataType:
     """Return ``dtype`` with every field, element and value marked nullable."""
     if isinstance(dtype, T.StructType):

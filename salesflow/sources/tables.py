@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow import schema as S
 
@@ -51,7 +52,9 @@ class Tables:
     ``layout`` overrides the relative location of individual tables, and
     ``frames`` supplies ready DataFrames from any other source, for example
     ``spark.read.jdbc(...)`` renamed to the declared columns; they are checked
-    against the declaration like files.
+    against the declaration like files. Codes compare exactly unless
+    ``normalize_codes`` is set, which upper-cases the code columns and drops their
+    trailing blanks, as a case-insensitive collation would compare them.
     """
 
     def __init__(
@@ -63,12 +66,14 @@ class Tables:
         frames: Mapping[str, DataFrame] | None = None,
         database: str | None = None,
         check: bool = True,
+        normalize_codes: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self.layout = dict(layout or {})
         self.database = database
         self.check = check
+        self.normalize_codes = normalize_codes
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._paths: dict[str, str] = {}
         self._checked: set[str] = set()
@@ -83,7 +88,7 @@ class Tables:
         merged = dict(self._frames)
         merged.update(frames)
         return Tables(self.spark, self.root, layout=self.layout, frames=merged,
-                      database=self.database, check=self.check)
+                      database=self.database, check=self.check, normalize_codes=self.normalize_codes)
 
     def locations(self, name: str) -> list[str]:
         """Candidate paths of table ``name`` under the root, in lookup order."""
@@ -120,13 +125,20 @@ class Tables:
         if name not in S.TABLES:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
-            self._frames[name] = self._read(name)
-        elif self.check and name not in self._checked:
+            self._frames[name] = self._normalized(name, self._read(name))
+        elif name not in self._checked:
             # Frames handed in (from JDBC, another catalog, a test) meet the same check.
-            self._frames[name] = check_schema(name, self._frames[name])
+            df = check_schema(name, self._frames[name]) if self.check else self._frames[name]
+            self._frames[name] = self._normalized(name, df)
         self._checked.add(name)
         return self._frames[name]
 
+    def _normalized(self, name: str, df: DataFrame) -> DataFrame:
+        """Code columns upper-cased without trailing blanks, when ``normalize_codes``."""
+        if not self.normalize_codes:
+            return df
+        return df.withColumns({c: F.upper(F.rtrim(F.col(c))) for c in S.CODE_COLUMNS[name]})
+
     def is_small(self, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
         """Whether table ``name`` holds at most ``max_rows`` rows.
 

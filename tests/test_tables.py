@@ -60,3 +60,21 @@ def test_profile_fails_on_missing_table_and_flags_bad_schema(spark, scratch):
     rows = {r.table_name: r for r in input_profile(spark, root).collect()}
     assert rows["code_list"].schema_ok is False
     assert rows["invoice"].schema_ok is True
+
+
+def test_normalized_codes_match_across_case_and_trailing_blanks(spark):
+    from tests.builders import make_tables
+
+    rows = dict(
+        invoice=[dict(invoice_id=1, invoice_number=1, customer_code="c1 ", customer_name="n", bill_address="a",
+                      invoice_total=0, tax_total=0, route_code="r01")],
+        business_partner=[dict(customer_code="C1", customer_name="n", card_type="C")],
+        code_list=[dict(list_name="route", code="R01", name="North")],
+    )
+    from salesflow.operators.invoices import invoice_context
+
+    exact = make_tables(spark, **rows)
+    assert invoice_context(exact).count() == 0
+    loose = Tables(spark, None, frames={n: exact.table(n) for n in TABLES}, normalize_codes=True)
+    got = invoice_context(loose).collect()
+    assert [(r.customer_code, r.route_name) for r in got] == [("C1", "North")]
