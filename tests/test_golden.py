@@ -14,6 +14,7 @@ AS_OF = "2023-08-31 00:00:00"  # six months back clamps to 2023-02-28 00:00:00
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # Every customer, contact, reference and code below is made up for the test.
     W1 = "W1"
     return make_tables(
         spark,

@@ -65,6 +65,7 @@ def test_profile_fails_on_missing_table_and_flags_bad_schema(spark, scratch):
 def test_normalized_codes_match_across_case_and_trailing_blanks(spark):
     from tests.builders import make_tables
 
+    # Made-up codes for the test.
     rows = dict(
         invoice=[dict(invoice_id=1, invoice_number=1, customer_code="c1 ", customer_name="n", bill_address="a",
                       invoice_total=0, tax_total=0, route_code="r01")],
