@@ -320,6 +320,11 @@ def billing_report(spark: SparkSession, root: str) -> DataFrame:
     return billing.billing_report(_tables(spark, root))
 
 
+def billing_print_order(spark: SparkSession, root: str) -> DataFrame:
+    """The customer billing dataset sorted the way invoices are printed."""
+    return billing.billing_print_order(_tables(spark, root))
+
+
 def print_run_invoices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Invoice ids to print: ``salesflow.invoice_ids`` if set, else every invoice
     dated in the seven days before the report date (one row per id, nothing

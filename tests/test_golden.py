@@ -178,3 +178,8 @@ def test_one_invoice_equals_filtering_the_full_dataset(golden):
     one = billing.billing_one_invoice(golden, [21, 24]).collect()
     assert sorted(map(str, one)) == sorted(map(str, full))
     assert {r.invoice_subtotal for r in one} == {dec(33.02)}
+
+
+def test_print_order_puts_products_then_text_then_pallets(golden):
+    rows = billing.billing_print_order(golden).where("invoice_id = 21").collect()
+    assert [(r.item_code, r.product_order) for r in rows] == [("A", 0), ("A", 0), ("", 2), ("PAL", 3)]
