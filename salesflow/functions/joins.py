@@ -45,8 +45,9 @@ def _spread(col: str, dtype: T.DataType, salt: Column) -> Column:
     return F.coalesce(F.col(col), filler)
 
 
-def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Left outer equi-join on ``left_col == right_col`` pairs, spreading NULL keys.
+def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], *,
+              hot: tuple[Column, Column] | None = None, buckets: int = 64) -> DataFrame:
+    """Left outer equi-join on ``left_col == right_col`` pairs, spreading NULL and hot keys.
 
     A NULL key never matches, but every row holding one would hash to the same
     shuffle partition (lines without invoice, text lines without a number, lines
@@ -54,6 +55,11 @@ def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -
     NULL key is replaced by a hash of the whole row for partitioning only, and the
     join condition also requires the original key to be set, so such rows are
     spread evenly and still come out unmatched. Nothing is computed twice.
+
+    ``hot`` names a key value known to be shared by many left rows, as a pair of
+    conditions (left rows holding it, right rows holding it). Those left rows are
+    salted over ``buckets`` and the right rows holding the value are copied into
+    every bucket, so the hot key is spread too and still matches exactly.
     Column names of the two sides must be distinct.
     """
     types = {f.name: f.dataType for f in left.schema.fields}
@@ -61,4 +67,12 @@ def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -
     cond = F.lit(True)
     for lcol, rcol in pairs:
         cond = cond & (_spread(lcol, types[lcol], salt) == F.col(rcol)) & F.col(lcol).isNotNull()
-    return left.join(right, cond, "left")
+    if hot is None:
+        return left.join(right, cond, "left")
+    hot_left, hot_right = hot
+    left = left.withColumn("_bucket", F.when(hot_left, F.pmod(salt, F.lit(buckets))).otherwise(F.lit(0)))
+    right = right.withColumn(
+        "_r_bucket",
+        F.explode(F.when(hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return left.join(right, cond & (F.col("_bucket") == F.col("_r_bucket")), "left").drop("_bucket", "_r_bucket")

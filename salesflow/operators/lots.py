@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import as_of_column, days_between, left_join, total
+from salesflow.operators.invoices import TEXT_LINE_SOURCE, invoice_lines
 from salesflow.operators.lookups import lot_warehouse_rows
 from salesflow.sources.tables import Tables
 
@@ -68,15 +69,19 @@ def attach_lots(lines: DataFrame, movements: DataFrame, stock: DataFrame) -> Dat
         F.col("doc_id").alias("move_doc_id"), F.col("item_code").alias("move_item_code"),
         F.col("log_id").alias("move_log_id"), "issued_qty", F.col("lot_id").alias("move_lot_id"),
     )
-    out = left_join(lines, moves, [("base_doc_id", "move_doc_id"), ("item_code", "move_item_code")])
+    hot = None
+    if "line_source" in lines.columns:
+        # Every free-text line carries base document 0 and the blank item: one key
+        # shared by all of them, spread over buckets instead of one partition.
+        hot = (F.col("line_source") == TEXT_LINE_SOURCE,
+               (F.col("move_doc_id") == 0) & (F.col("move_item_code") == ""))
+    out = left_join(lines, moves, [("base_doc_id", "move_doc_id"), ("item_code", "move_item_code")], hot=hot)
     out = left_join(out, stock, [("move_lot_id", "stock_lot_id"), ("warehouse_code", "stock_warehouse")])
     return out.drop("move_item_code", "stock_warehouse")
 
 
 def invoice_line_lots(tables: Tables) -> DataFrame:
     """Each printable invoice line with its lot movements, lot number and expiry."""
-    from salesflow.operators.invoices import invoice_lines
-
     return attach_lots(invoice_lines(tables), lot_movements(tables), lot_stock(tables)).select(
         "invoice_id", "line_num", "line_source", "base_doc_id", "item_code", "warehouse_code",
         "move_log_id", "issued_qty", "move_lot_id", "stock_lot_id", "lot_number",
