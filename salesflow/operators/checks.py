@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,8 +226,9 @@ def input_profile(spark: SparkSession, root: str, tables: Tables | None = None)
             try:
                 raw = spark.read.parquet(path)
                 break
-            except Exception:
-                continue
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
         if raw is None:
             raise MissingTable(f"table {name} not found under {root}")
         problems = [p for p in S.schema_differences(raw.schema, declared) if not p.startswith("undeclared")]
