@@ -16,6 +16,7 @@ BATCH_REPORTS = [
     "trace_closed", "invoice_line_lots", "invoice_context", "delivered_lots", "order_fulfillment",
     "lot_customer_exposure", "customer_lot_history", "customer_price_history", "orphan_references",
     "invoice_total_check", "reference_cross_matches", "lot_recall", "item_catalog", "backorders",
+    "fefo_violations", "billing_print_order", "input_profile", "chain_sales_by_month",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
