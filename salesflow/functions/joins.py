@@ -20,18 +20,6 @@ def broadcast_lookup(df: DataFrame, tables, *sources: str, max_rows: int | None
     return df
 
 
-def broadcast_if_counted(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark a derived lookup for broadcast after counting that it has at most ``max_rows``.
-
-    For lookups whose size no single table bounds (a join that can repeat rows). The
-    count stops reading after ``max_rows + 1`` rows; past the bound the join is left
-    to the planner.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _spread(col: str, dtype: T.DataType, salt: Column) -> Column:
     """``col``, or where it is NULL a per-row value of the same type."""
     if isinstance(dtype, T.LongType):

@@ -153,6 +153,20 @@ class Tables:
             _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
         return _BOUNDED[key]
 
+    def is_bounded(self, label: str, df: DataFrame, sources: tuple[str, ...],
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+        """Whether ``df``, derived from tables ``sources``, holds at most ``max_rows`` rows.
+
+        For derived lookups whose size no single table bounds. The count stops after
+        ``max_rows + 1`` rows and is remembered for the life of the process under
+        ``label`` and the sources' locations.
+        """
+        where = tuple(self._paths.get(n) or f"frame:{id(self.table(n))}" for n in sources)
+        key = (label, *where, max_rows)
+        if key not in _BOUNDED:
+            _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
+        return _BOUNDED[key]
+
     def stream(self, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read table ``name`` as a file stream with its declared schema.
 
