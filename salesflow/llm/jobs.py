@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, packing, quality, source_mix, token_counts, token_store
+from salesflow.llm import language, near_duplicates, packing, quality, source_mix, suffix_model, token_counts, token_store
 from salesflow.llm.storage import read_table
 from salesflow.session import fresh_location
 
@@ -57,3 +57,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def held_out(parts: int, part: int) -> Column:
     """Whether a document belongs to the part of the corpus kept for evaluation."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == part
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's score under a language model; a seventh is held out from learning."""
+    docs = read_table(spark, root, "documents")
+    scores = suffix_model.score_texts(docs, ~held_out(7, 2))
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=4, similarity=0.8)

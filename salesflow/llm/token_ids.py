@@ -6,7 +6,7 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -67,11 +67,10 @@ class TokenIds:
         if not self.chunked:
             return self._whole(texts)
         parts = [_CHUNK.findall(t) for t in texts]
-        distinct = set(chain.from_iterable(parts))
-        new = distinct.difference(self.memo)
+        new = set(filterfalse(self.memo.__contains__, chain.from_iterable(parts)))
         if len(self.memo) + len(new) > self.memo_size:
             self.memo.clear()
-            new = distinct
+            new = set(chain.from_iterable(parts))
         self._learn(list(new))
         return [b"".join(map(self.memo.__getitem__, p)) for p in parts]
 

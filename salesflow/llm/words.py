@@ -75,3 +75,39 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     values = batch.column(column)
     kind = pa.large_binary() if pa.types.is_large_string(values.type) else pa.binary()
     return [v or b"" for v in values.cast(kind).to_pylist()]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that part no group, from batches sorted by ``keys``.
+
+    Many small groups share a table, so that each costs no call of its own; a table is
+    larger only where one group is.
+    """
+    waiting: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        waiting.append(batch)
+        count += batch.num_rows
+        if count < rows:
+            continue
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        last = np.ones(count, bool)
+        for key in keys:
+            values = table.column(key).to_numpy()
+            last &= values == values[-1]
+        cut = count - (count if last.all() else int(last[::-1].argmin()))
+        if cut:
+            yield table.slice(0, cut)
+            waiting, count = table.slice(cut).to_batches(), count - cut
+    if count:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def group_edges(*keys: np.ndarray) -> np.ndarray:
+    """Where each group starts in sorted keys, and their end."""
+    changed = np.zeros(len(keys[0]) - 1, bool)
+    for key in keys:
+        changed |= key[1:] != key[:-1]
+    return np.concatenate(([0], np.flatnonzero(changed) + 1, [len(keys[0])]))
