@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, near_duplicates, packing, quality, source_mix, suffix_model, token_counts, token_store
+from salesflow.llm import language, near_duplicates, packing, quality, repeated_passages, source_mix, suffix_model, token_counts, token_store
 from salesflow.llm.storage import read_table
+from salesflow.llm.words import WORD_GAP
 from salesflow.session import fresh_location
 
 CONTEXT_TOKENS = 1024
@@ -69,3 +70,10 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=4, similarity=0.8)
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without its passages of 35 words that occur anywhere else."""
+    cleaned = repeated_passages.without_repeats(read_table(spark, root, "documents"), passage=35)
+    words = F.filter(F.split("text", WORD_GAP), lambda w: w != "")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
