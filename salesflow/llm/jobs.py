@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, near_duplicates, packing, quality, repeated_passages, source_mix, suffix_model, token_counts, token_store
+from salesflow.llm import language, near_duplicates, packing, quality, repeated_passages, source_mix, suffix_model, token_counts, token_store, vector_duplicates
 from salesflow.llm.storage import read_table
 from salesflow.llm.words import WORD_GAP
 from salesflow.session import fresh_location
@@ -77,3 +77,8 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     cleaned = repeated_passages.without_repeats(read_table(spark, root, "documents"), passage=35)
     words = F.filter(F.split("text", WORD_GAP), lambda w: w != "")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9, and each one's number of links."""
+    return vector_duplicates.linked_vectors(read_table(spark, root, "embeddings"), similarity=0.9)
