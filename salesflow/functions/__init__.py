@@ -8,11 +8,10 @@ from salesflow.functions.columns import (
     ref_key,
     total,
 )
-from salesflow.functions.joins import broadcast_lookup, left_join
+from salesflow.functions.joins import left_join
 
 __all__ = [
     "as_of_column",
-    "broadcast_lookup",
     "cutoff_column",
     "days_between",
     "left_join",

@@ -6,19 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-def broadcast_lookup(df: DataFrame, tables, *sources: str, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast if every table it is filtered or projected from is small.
-
-    ``df`` must not multiply rows of its ``sources`` (no explode, no join), so their
-    row bound is a bound on ``df``. When a source has grown past the bound the hint
-    is withheld and the planner chooses by estimated size, with adaptive execution
-    switching to a broadcast at run time only if the real size allows it.
-    """
-    bound = {} if max_rows is None else {"max_rows": max_rows}
-    if all(tables.is_small(s, **bound) for s in sources):
-        return F.broadcast(df)
-    return df
-
 
 def _spread(col: str, dtype: T.DataType, salt: Column) -> Column:
     """``col``, or where it is NULL a per-row value of the same type."""

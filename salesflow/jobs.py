@@ -150,7 +150,10 @@ def recall_list(spark: SparkSession, tables: Tables) -> DataFrame:
     else every lot made in the month before the report date."""
     configured = spark.conf.get("salesflow.recall_lots", None)
     if configured:
-        pairs = [tuple(p.split(":", 1)) for p in configured.split(",") if ":" in p]
+        pairs = [tuple(p.split(":", 1)) for p in configured.split(",")]
+        bad = [":".join(p) for p in pairs if len(p) != 2 or not all(x.strip() for x in p)]
+        if bad:
+            raise ValueError(f"salesflow.recall_lots: expected item:lot, got {bad}")
         return spark.createDataFrame(pairs, "item_code string, lot_number string")
     end = as_of_column(report_as_of(spark))
     start = F.timestamp_add("MONTH", F.lit(-1), end)
@@ -298,7 +301,7 @@ def sales_trace_audit(spark: SparkSession, root: str) -> DataFrame:
 def sales_trace_view(spark: SparkSession, root: str) -> DataFrame:
     """Publish the trace view and read it with the report date pinned."""
     name = trace.publish_sales_trace_view(_tables(spark, root), months=_months(spark))
-    return trace.read_sales_trace_view(spark, name, report_as_of(spark))
+    return trace.read_sales_trace_view(spark, name, report_as_of(spark), months=_months(spark))
 
 
 def sales_trace_snapshot(spark: SparkSession, root: str) -> DataFrame:

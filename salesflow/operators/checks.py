@@ -73,13 +73,12 @@ def duplicate_invoice_lines(tables: Tables) -> DataFrame:
 
 def _orphans(name: str, values: DataFrame, keys: DataFrame) -> DataFrame:
     """Count rows of ``values.v`` (non-NULL) with no equal ``keys.k``."""
-    failing = values.where(F.col("v").isNotNull()).join(
-        keys.where(F.col("k").isNotNull()).distinct(), F.col("v") == F.col("k"), "left_anti"
-    )
-    return failing.agg(
+    # Counted per value first, so a popular value is one row in the join.
+    counted = values.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    return counted.join(keys, F.col("v") == F.col("k"), "left_anti").agg(
         F.lit(name).alias("check_name"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.countDistinct("v").cast("bigint").alias("distinct_values"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import broadcast_lookup, total
+from salesflow.functions import left_join, total
 from salesflow.operators.lookups import code_names, invoice_text_rows, partner_contacts
 from salesflow.schema import INT, LONG, MONEY, STR
 from salesflow.sources.tables import Tables
@@ -63,9 +63,7 @@ def invoice_line_sums(tables: Tables) -> DataFrame:
 def header_lookups(tables: Tables) -> dict[str, DataFrame]:
     """The four name lookups of an invoice header, keyed like the header's columns.
 
-    The code list is a fixed-size table, so its lookups are broadcast once its size
-    is checked; contacts are exploded from a list per customer and grow with the
-    customer base, so their join is left to the planner's size threshold.
+    Whether one is broadcast is left to Spark's size threshold and adaptive execution.
     """
     terms = code_names(tables, "payment_terms", "terms_code", "terms_name")
     shipping = code_names(tables, "shipping_type", "shipping_code", "shipping_name")
@@ -74,9 +72,9 @@ def header_lookups(tables: Tables) -> dict[str, DataFrame]:
         F.col("contact_id").alias("contact_key"), "contact_name"
     )
     return {
-        "terms": broadcast_lookup(terms, tables, "code_list"),
-        "shipping": broadcast_lookup(shipping, tables, "code_list"),
-        "route": broadcast_lookup(route, tables, "code_list"),
+        "terms": terms,
+        "shipping": shipping,
+        "route": route,
         "contacts": contacts,
     }
 
@@ -89,7 +87,7 @@ def enrich_header(header: DataFrame, tables: Tables) -> DataFrame:
     through their decimal text.
     """
     lk = header_lookups(tables)
-    out = header.join(lk["contacts"], F.col("contact_id") == F.col("contact_key"), "left")
+    out = left_join(header, lk["contacts"], [("contact_id", "contact_key")])
     out = out.join(lk["terms"], F.col("terms_id").cast(STR) == F.col("terms_code"), "left")
     out = out.join(lk["shipping"], F.col("shipping_id").cast(STR) == F.col("shipping_code"), "left")
     out = out.join(lk["route"], F.col("route_code") == F.col("route_key"), "left")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import as_of_column, days_between, left_join, total
 from salesflow.operators.invoices import TEXT_LINE_SOURCE, invoice_lines
-from salesflow.operators.lookups import lot_warehouse_rows
 from salesflow.sources.tables import Tables
 
 # Stock log document types and effects.
@@ -49,13 +48,10 @@ def lot_stock(tables: Tables) -> DataFrame:
     Keyed by ``(stock_lot_id, stock_warehouse)``; built on the lot side so that the
     invoice lines need a single join to reach it.
     """
-    listed = lot_warehouse_rows(tables).select(
-        F.col("lot_id").alias("stock_lot_id"), F.col("warehouse_code").alias("stock_warehouse")
-    )
-    attrs = tables.lot.select(
-        F.col("lot_id").alias("attr_lot_id"), "lot_number", "lot_attribute", "expiry_date"
-    )
-    return listed.join(attrs, F.col("stock_lot_id") == F.col("attr_lot_id"), "left").drop("attr_lot_id")
+    return tables.lot.select(
+        F.col("lot_id").alias("stock_lot_id"), F.explode("warehouses").alias("listed"),
+        "lot_number", "lot_attribute", "expiry_date",
+    ).withColumn("stock_warehouse", F.col("listed.warehouse_code")).drop("listed")
 
 
 def attach_lots(lines: DataFrame, movements: DataFrame, stock: DataFrame) -> DataFrame:
@@ -198,15 +194,13 @@ def lot_customer_exposure(tables: Tables) -> DataFrame:
     )
 
 
-# Relative standard deviation of the customer-count sketch: about 1%, so 95% of
-# estimates fall well inside 5% of the exact count.
-APPROX_RSD = 0.01
+def approx_lot_customers(tables: Tables, lg_size: int = 14) -> DataFrame:
+    """Per lot, a HyperLogLog estimate of the distinct customers it reached.
 
-
-def approx_lot_customers(tables: Tables, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per lot, a HyperLogLog estimate of the distinct customers it reached."""
+    ``lg_size`` 14 gives an error of about 1%; a sketch of few customers stays small.
+    """
     per_lot = shipments(tables).groupBy(F.col("lot_id").alias("ship_lot_id")).agg(
-        F.approx_count_distinct("customer_code", rsd).alias("approx_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_code", lg_size)).alias("approx_customers")
     )
     return tables.lot.select("lot_id").join(
         per_lot, F.col("lot_id") == F.col("ship_lot_id"), "left"

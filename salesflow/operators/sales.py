@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions import broadcast_lookup, days_between, total
+from salesflow.functions import days_between, total
 from salesflow.sources.tables import Tables
 
 def _zero():
@@ -54,7 +54,7 @@ def chain_sales_by_month(tables: Tables) -> DataFrame:
 
 
 def _item_attrs(tables: Tables, *cols: str) -> DataFrame:
-    return broadcast_lookup(tables.item.select(F.col("item_code").alias("a_item_code"), *cols), tables, "item")
+    return tables.item.select(F.col("item_code").alias("a_item_code"), *cols)
 
 
 def route_daily_load(tables: Tables) -> DataFrame:

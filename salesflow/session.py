@@ -30,14 +30,14 @@ RECOMMENDED_CONF = {
 SHUFFLE_BYTES_PER_PARTITION = 200 * 1024 * 1024
 
 
-def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200, maximum: int = 20_000) -> int:
     """Initial shuffle partitions for reports over ``input_bytes`` of extracts.
 
-    The widest shuffles move about as much data as the fact tables hold, so one
-    partition per ~200 MB keeps every task's share in memory; e.g. about 500,000
-    for 100 TB.
+    Reports shuffle a few of the columns they read, so a partition for every ~200 MB of
+    input is small enough. Every task writes a block for each partition, which is why
+    there are never more than ``maximum``; larger ones spill to disk.
     """
-    return max(minimum, -(-int(input_bytes) // SHUFFLE_BYTES_PER_PARTITION))
+    return min(maximum, max(minimum, -(-int(input_bytes) // SHUFFLE_BYTES_PER_PARTITION)))
 
 
 def build_session(master: str | None = None, app_name: str = "salesflow",

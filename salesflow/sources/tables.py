@@ -17,17 +17,6 @@ from pyspark.sql import functions as F
 from salesflow import schema as S
 
 
-# Largest table, in rows, whose projections and filters are shipped whole to every
-# task as a join lookup. Beyond it the join is planned by size (shuffle join) and
-# adaptive execution decides at run time.
-BROADCAST_ROW_LIMIT = 200_000
-
-# Paths whose footer already matched the declaration in this process, and row-bound
-# verdicts per table location, so repeated jobs over one root do not repeat them.
-_VALIDATED: set[str] = set()
-_BOUNDED: dict[tuple[str, int], bool] = {}
-
-
 class SchemaMismatch(ValueError):
     """A table's stored columns or types differ from its declaration."""
 
@@ -75,7 +64,6 @@ class Tables:
         self.check = check
         self.normalize_codes = normalize_codes
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._paths: dict[str, str] = {}
         self._checked: set[str] = set()
 
     @classmethod
@@ -107,14 +95,10 @@ class Tables:
         last: Exception | None = None
         for path in self.locations(name):
             try:
-                if self.check and path not in _VALIDATED:
+                if self.check:
                     # The footer schema decides; the checked frame is then used as is.
-                    df = check_schema(name, self.spark.read.parquet(path))
-                    _VALIDATED.add(path)
-                else:
-                    df = self.spark.read.schema(S.TABLES[name]).parquet(path)
-                self._paths[name] = path
-                return df
+                    return check_schema(name, self.spark.read.parquet(path))
+                return self.spark.read.schema(S.TABLES[name]).parquet(path)
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
@@ -139,34 +123,6 @@ class Tables:
             return df
         return df.withColumns({c: F.upper(F.rtrim(F.col(c))) for c in S.CODE_COLUMNS[name]})
 
-    def is_small(self, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-        """Whether table ``name`` holds at most ``max_rows`` rows.
-
-        The check reads at most ``max_rows + 1`` rows and is remembered per table
-        location for the life of the process. Any projection or filter of a small
-        table is at most as large, which is what makes it safe to broadcast.
-        """
-        df = self.table(name)
-        where = self._paths.get(name) or f"frame:{id(df)}"
-        key = (where, max_rows)
-        if key not in _BOUNDED:
-            _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
-        return _BOUNDED[key]
-
-    def is_bounded(self, label: str, df: DataFrame, sources: tuple[str, ...],
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-        """Whether ``df``, derived from tables ``sources``, holds at most ``max_rows`` rows.
-
-        For derived lookups whose size no single table bounds. The count stops after
-        ``max_rows + 1`` rows and is remembered for the life of the process under
-        ``label`` and the sources' locations.
-        """
-        where = tuple(self._paths.get(n) or f"frame:{id(self.table(n))}" for n in sources)
-        key = (label, *where, max_rows)
-        if key not in _BOUNDED:
-            _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
-        return _BOUNDED[key]
-
     def stream(self, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read table ``name`` as a file stream with its declared schema.
 

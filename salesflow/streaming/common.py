@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,12 +35,22 @@ def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """All micro-batches written under ``path`` (empty if none yet)."""
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows a stream has written under ``path``, none if it has not begun.
+
+    Only a folder that does not exist reads as empty; any other failure is raised.
+    """
     try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema_ddl}, {BATCH_COLUMN} long")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """All micro-batches written under ``path``."""
+    return read_sink(spark, path, f"{schema_ddl}, {BATCH_COLUMN} long")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -2,21 +2,22 @@
 
 Stock-moving logs of deliveries and invoices are summed per product and posting
 day in streaming state, late postings included: a log posted weeks ago still
-updates its own day. Each micro-batch emits the new totals of the days it
-touched, and those rows are upserted into the daily table: every batch lands as
-its own partition (rewritten whole on replay) and a read keeps, for each product
-and day, the row of the latest batch.
+updates its own day. Each micro-batch emits the new totals of the products and days
+it touched. They are upserted into a table partitioned by day, which holds one row for
+each product and day; only the touched days are rewritten, and a replayed batch writes
+the same rows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators.lots import DELIVERY_DOC, INVOICE_DOC, STOCK_MOVED
 from salesflow.sources.tables import Tables
-from salesflow.streaming.common import BATCH_COLUMN, read_batches, run_to_end, use_rocksdb_state, write_batch_partition
+from salesflow.streaming.common import read_sink, run_to_end, use_rocksdb_state
 
 DAILY_DDL = "item_code string, day date, issued_qty decimal(38,6), transactions bigint"
 
@@ -31,12 +32,25 @@ def daily_totals(logs: DataFrame) -> DataFrame:
     )
 
 
+def upsert(totals: DataFrame, table: str) -> None:
+    """Replace the stored rows of the given products and days, and keep all others."""
+    spark = totals.sparkSession
+    totals = totals.select("item_code", "issued_qty", "transactions", "day").persist(StorageLevel.DISK_ONLY)
+    same = F.col("old.item_code").eqNullSafe(F.col("new.item_code")) & F.col("old.day").eqNullSafe(F.col("new.day"))
+    days = totals.select(F.col("day").alias("touched")).distinct()
+    old = read(spark, table).join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+    kept = old.alias("old").join(totals.alias("new"), same, "left_anti").select(*totals.columns)
+    (kept.unionByName(totals).repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+    totals.unpersist()
+
+
 def start(logs: DataFrame, table: str, checkpoint: str, *, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     use_rocksdb_state(logs.sparkSession)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, batch_id, table)
+        upsert(batch, table)
 
     writer = (daily_totals(logs).writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -45,12 +59,9 @@ def start(logs: DataFrame, table: str, checkpoint: str, *, available_now: bool =
     return writer.start()
 
 
-def read(spark, table: str) -> DataFrame:
-    """Current daily totals: the latest upserted row of each product and day."""
-    updates = read_batches(spark, table, DAILY_DDL)
-    latest = Window.partitionBy("item_code", "day").orderBy(F.col(BATCH_COLUMN).desc())
-    return (updates.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-            .select("item_code", "day", "issued_qty", "transactions"))
+def read(spark: SparkSession, table: str) -> DataFrame:
+    """Current daily totals, one row for each product and day."""
+    return read_sink(spark, table, DAILY_DDL).select("item_code", "day", "issued_qty", "transactions")
 
 
 def run(tables: Tables, location: str, *, max_files_per_trigger: int | None = None) -> DataFrame:

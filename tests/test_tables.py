@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,14 @@ from salesflow.sources.tables import MissingTable, SchemaMismatch, Tables, invoi
 from tests.support import data_dir
 
 
-def _copy_root(scratch: str) -> str:
-    root = f"{scratch}/company"
-    shutil.copytree(data_dir("sf0.001"), root)
-    return root
+def _copy_root(scratch: str, without: str) -> str:
+    """A writable copy of the sample tables but for one."""
+    root = Path(scratch, "company")
+    root.mkdir()
+    for table in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if table.stem != without:
+            shutil.copyfile(table, root / table.name)
+    return str(root)
 
 
 def test_headers_have_declared_columns(spark):
@@ -39,24 +44,32 @@ def test_table_with_missing_column_is_rejected(spark, scratch):
         Tables(spark, root).item
 
 
+def test_table_rewritten_without_a_column_is_rejected(spark, scratch):
+    item = Tables(spark, data_dir("sf0.001")).item
+    item.write.parquet(f"{scratch}/item")
+    assert Tables(spark, scratch).item.columns == item.columns
+    item.drop("barcode").write.mode("overwrite").parquet(f"{scratch}/item")
+    with pytest.raises(SchemaMismatch, match="barcode"):
+        Tables(spark, scratch).item
+
+
 def test_missing_table_is_reported(spark, scratch):
     with pytest.raises(MissingTable):
         Tables(spark, f"{scratch}/nowhere").lot
 
 
 def test_layout_points_tables_elsewhere(spark, scratch):
-    root = _copy_root(scratch)
-    shutil.move(f"{root}/lot.parquet", f"{scratch}/lots-elsewhere.parquet")
+    root = _copy_root(scratch, without="lot")
+    shutil.copyfile(f"{data_dir('sf0.001')}/lot.parquet", f"{scratch}/lots-elsewhere.parquet")
     tables = Tables(spark, root, layout={"lot": f"{scratch}/lots-elsewhere.parquet"})
     assert tables.lot.count() == Tables(spark, data_dir("sf0.001")).lot.count()
 
 
 def test_profile_fails_on_missing_table_and_flags_bad_schema(spark, scratch):
-    root = _copy_root(scratch)
-    shutil.move(f"{root}/code_list.parquet", f"{scratch}/code_list.parquet")
+    root = _copy_root(scratch, without="code_list")
     with pytest.raises(MissingTable):
         input_profile(spark, root).collect()
-    spark.read.parquet(f"{scratch}/code_list.parquet").withColumn("code", F.lit(1)).write.parquet(f"{root}/code_list")
+    spark.read.parquet(f"{data_dir('sf0.001')}/code_list.parquet").withColumn("code", F.lit(1)).write.parquet(f"{root}/code_list")
     rows = {r.table_name: r for r in input_profile(spark, root).collect()}
     assert rows["code_list"].schema_ok is False
     assert rows["invoice"].schema_ok is True

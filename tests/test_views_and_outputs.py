@@ -1,24 +1,18 @@
-"""The published trace view, the stored billing dataset and the broadcast bound."""
+"""The published trace view, snapshots, stored datasets and what must raise an error."""
 
 from __future__ import annotations
 
-import contextlib
-import io
+from pathlib import Path
 
-from salesflow.functions import broadcast_lookup
-from salesflow.operators.lookups import code_names
+import pytest
+
+from salesflow import jobs
 from salesflow.plans import billing, trace
 from salesflow.sources.tables import Tables
+from salesflow.streaming.common import read_batches
 from tests.support import data_dir, diff_rows, spark_rows
 
 
-def _plan(df, extended: bool = False) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(extended)
-    return out.getvalue()
-
-
 def test_view_applies_the_cutoff_when_read(spark):
     tables = Tables(spark, data_dir("sf0.001"))
     name = trace.publish_sales_trace_view(tables, "trace_view_test")
@@ -48,10 +42,32 @@ def test_billing_dataset_writes_as_parquet(spark, scratch):
     assert not diff_rows(spark_rows(back), spark_rows(df))
 
 
-def test_broadcast_is_withheld_past_the_bound(spark):
+def test_pinned_read_of_the_view_leaves_later_reads_on_the_clock(spark):
+    name = trace.publish_sales_trace_view(Tables(spark, data_dir("sf0.001")), "trace_view_pinned")
+    before = spark_rows(spark.table(name))
+    assert trace.read_sales_trace_view(spark, name, "2026-03-01 00:00:00").count() != len(before)
+    assert not diff_rows(spark_rows(spark.table(name)), before)
+
+
+def test_snapshot_of_nothing_empties_its_date_only(spark, scratch):
     tables = Tables(spark, data_dir("sf0.001"))
-    routes = code_names(tables, "route", "k", "v")
-    assert tables.is_small("code_list", 1000)
-    assert not tables.is_small("code_list", 3)
-    assert "broadcast" in _plan(broadcast_lookup(routes, tables, "code_list", max_rows=1000), True).lower()
-    assert "broadcast" not in _plan(broadcast_lookup(routes, tables, "code_list", max_rows=3), True).lower()
+    kept = trace.sales_trace_snapshot(tables, scratch, "2026-06-01").count()
+    assert trace.sales_trace_snapshot(tables, scratch, "2026-07-01").count() > 0
+    nothing = tables.with_frames(sales_order=tables.sales_order.where("false"))
+    assert trace.sales_trace_snapshot(nothing, scratch, "2026-07-01").count() == 0
+    assert spark.read.parquet(scratch).where("snapshot_date = '2026-06-01'").count() == kept
+
+
+def test_unreadable_sink_and_bad_recall_entry_are_errors(spark, scratch):
+    assert read_batches(spark, f"{scratch}/none-yet", "a long").count() == 0
+    # A damaged file, made up for the test.
+    Path(scratch, "batch_id=0").mkdir()
+    Path(scratch, "batch_id=0", "part-0.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_batches(spark, scratch, "a long").collect()
+    spark.conf.set("salesflow.recall_lots", "A:1,B-2,C:3")
+    try:
+        with pytest.raises(ValueError, match="B-2"):
+            jobs.recall_list(spark, Tables(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("salesflow.recall_lots")
