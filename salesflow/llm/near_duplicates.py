@@ -20,14 +20,14 @@ from xxhash import xxh3_128_digest
 
 from salesflow.llm.components import components
 from salesflow.llm.storage import staged
-from salesflow.llm.words import WordHashes, group_edges, slices, utf8, whole_groups, window_hashes
+from salesflow.llm.words import group_edges, slices, utf8, whole_groups, window_hashes, word_hashes
 
 VALUES = 128  # minwise values of a class
 
 
-def _shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
+def _shingles(text: bytes, size: int) -> np.ndarray:
     """The distinct hashed shingles of a text, sorted; a shorter text is one shingle."""
-    words = hashes.of(text.lower().split())
+    words = word_hashes(text.lower().split())
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
@@ -39,9 +39,9 @@ def _minwise() -> tuple[np.ndarray, np.ndarray]:
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """``row, doc_id, text_hash, n_shingles, shingles_hash, minwise`` of every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (flip, scale) = WordHashes(), _minwise()
+        flip, scale = _minwise()
         for batch in slices(batches):
-            sets = [_shingles(t, size, hashes) for t in utf8(batch, "text")]
+            sets = [_shingles(t, size) for t in utf8(batch, "text")]
             minwise = []
             for s in sets:
                 least = np.full(VALUES, np.iinfo(np.uint64).max)
@@ -132,9 +132,8 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8)
     pairs = staged(candidate_pairs(classes.select("vertex", "n_shingles", "minwise"), similarity), "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            sets = [_shingles(t, size, hashes).view(np.int64) for t in utf8(batch, "text")]
+            sets = [_shingles(t, size).view(np.int64) for t in utf8(batch, "text")]
             yield pa.record_batch([batch.column("vertex"), pa.array(sets, pa.list_(pa.int64()))], names=["vertex", "shingles"])
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()

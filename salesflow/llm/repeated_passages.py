@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.storage import staged
-from salesflow.llm.words import WordHashes, mixed, slices, utf8, whole_groups, window_hashes
+from salesflow.llm.words import mixed, slices, utf8, whole_groups, window_hashes, word_hashes
 
 PREFIX = 10  # words of the shortest prefix that suffixes are split by
 _WITH_GAP = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
@@ -62,10 +62,9 @@ def _suffix_tree(suffixes: np.ndarray, before: np.ndarray, room_before: np.ndarr
 def _find_anchors(texts: DataFrame, passage: int) -> DataFrame:
     """``row, doc_id, text_hash, n_words`` with each text's anchors and their prefixes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
             words = [text.split() for text in utf8(batch, "text")]
-            prefixes = [window_hashes(hashes.of(w), PREFIX) for w in words]
+            prefixes = [window_hashes(word_hashes(w), PREFIX) for w in words]
             at = [_anchors(p, passage) for p in prefixes]
             yield pa.record_batch([
                 *(batch.column(c) for c in ("row", "doc_id", "text_hash")), pa.array([len(w) for w in words], pa.int64()),
@@ -82,12 +81,11 @@ def _repeats_in_groups(texts: DataFrame, passage: int) -> DataFrame:
     back = passage - PREFIX
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches, 64):
             anchors = [np.array(a, np.int64) for a in batch.column("anchors").to_pylist()]
             around, prefix, after = [], [], []
             for text, at in zip(utf8(batch, "text"), anchors):
-                words = hashes.of(text.split())
+                words = word_hashes(text.split())
                 padded = np.concatenate((np.zeros(back, "<u4"), words.astype("<u4"), np.zeros(passage, "<u4")))
                 around += [padded[a:a + back + passage].tobytes() for a in at.tolist()]
                 prefix.append(window_hashes(words, PREFIX)[at].view(np.int64))
@@ -114,10 +112,9 @@ def _repeats_by_count(texts: DataFrame, passage: int) -> DataFrame:
     """``row, start`` of repeated passages over the ``anchors`` of each text, by counting
     equal passages; no task holds all passages of a prefix."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches, 64):
             for row, text, anchors in zip(batch.column("row").to_pylist(), utf8(batch, "text"), batch.column("anchors").to_pylist()):
-                whole = window_hashes(hashes.of(text.split()), passage).view(np.int64)
+                whole = window_hashes(word_hashes(text.split()), passage).view(np.int64)
                 over = np.unique(np.add.outer(np.array(anchors, np.int64), np.arange(PREFIX - passage, 1)))
                 over = over[(over >= 0) & (over < len(whole))]
                 yield pa.record_batch({"row": np.full(len(over), row), "start": over, "passage": whole[over]})
