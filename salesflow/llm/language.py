@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.storage import staged
+from salesflow.llm.storage import map_batches, staged
 from salesflow.llm.words import slices
 
 UNKNOWN = "und"
@@ -102,7 +102,7 @@ def learn(labelled: DataFrame, *, least_share: float = 1e-5, least_ratio: float
                 yield pa.record_batch({"lang": pa.array([language] * len(found), pa.string()), "trigram": found, "n": n.astype(np.int64)})
 
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string").alias("lang"))
-    counts = rows.mapInArrow(count, "lang string, trigram long, n long").groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
+    counts = map_batches(rows, count, "lang string, trigram long, n long").groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
     counts = staged(counts, "trigram-counts")
     shares = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang").withColumn("share", F.col("n") / F.col("total"))
     most = shares.groupBy("trigram").agg(F.max("share").alias("most"))
@@ -139,4 +139,4 @@ def predict(docs: DataFrame, filters: LanguageFilters, *columns: str | Column) -
             yield pa.record_batch([*(batch.column(c) for c in names), pa.array(languages, pa.string()), pa.array(score)], names=[*names, "lang_pred", "score"])
 
     schema = ", ".join(f"`{c}` {kind}" for c, kind in kept.dtypes)
-    return rows.mapInArrow(judge, f"{schema}, lang_pred string, score double")
+    return map_batches(rows, judge, f"{schema}, lang_pred string, score double")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from salesflow.llm.components import components
-from salesflow.llm.storage import staged
+from salesflow.llm.storage import map_batches, staged
 from salesflow.llm.words import group_edges, slices, utf8, whole_groups, window_hashes, word_hashes
 
 VALUES = 128  # minwise values of a class
@@ -55,7 +55,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = dict(docs.dtypes)["doc_id"]
-    return rows.mapInArrow(sign, f"row long, doc_id {kind}, text_hash long, n_shingles long, shingles_hash binary, minwise binary")
+    return map_batches(rows, sign, f"row long, doc_id {kind}, text_hash long, n_shingles long, shingles_hash binary, minwise binary")
 
 
 def _children(path: Column) -> Column:
@@ -107,7 +107,7 @@ def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, de
         else:
             small = nodes.where(F.col("size") <= node_size).select("vertex", "path")
         members = small.join(classes, "vertex").select("path", "vertex", "n_shingles", "minwise")
-        compared = members.repartition("path").sortWithinPartitions("path").mapInArrow(compare, "a long, b long, likeness double")
+        compared = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double")
         pairs = compared if pairs is None else pairs.union(compared)
         large = nodes.where(F.col("size") > node_size)
         if level == depth or large.isEmpty():
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8)
     wanted = classes.join(compared, "vertex").select("vertex", F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-    full = staged(texts.join(wanted, same).select("vertex", "text").mapInArrow(shingles, "vertex long, shingles array<long>").dropDuplicates(["vertex"]), "shingles")
+    full = staged(map_batches(texts.join(wanted, same).select("vertex", "text"), shingles, "vertex long, shingles array<long>").dropDuplicates(["vertex"]), "shingles")
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         a, b = (full.select(F.col("vertex").alias(v), F.col("shingles").alias(f"in_{v}")) for v in "ab")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.running import with_running_total
-from salesflow.llm.storage import staged
+from salesflow.llm.storage import map_batches, staged
 from salesflow.llm.token_ids import token_ids
 from salesflow.llm.words import slices
 
@@ -210,7 +210,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: i
                 "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64())})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_batches(texts, cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.storage import staged
+from salesflow.llm.storage import map_batches, staged
 from salesflow.llm.words import mixed, slices, utf8, whole_groups, window_hashes, word_hashes
 
 PREFIX = 10  # words of the shortest prefix that suffixes are split by
@@ -73,7 +73,7 @@ def _find_anchors(texts: DataFrame, passage: int) -> DataFrame:
 
     rows = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", "text")
     schema = f"row long, doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, n_words long, at array<long>, prefix array<long>"
-    return rows.mapInArrow(find, schema)
+    return map_batches(rows, find, schema)
 
 
 def _repeats_in_groups(texts: DataFrame, passage: int) -> DataFrame:
@@ -104,8 +104,8 @@ def _repeats_in_groups(texts: DataFrame, passage: int) -> DataFrame:
                 if hit.any():
                     yield pa.record_batch({"row": rows[hit], "start": at[hit] - j})
 
-    suffixes = texts.mapInArrow(cut, "row long, at long, after long, prefix long, words binary")
-    return suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(repeats, "row long, start long")
+    suffixes = map_batches(texts, cut, "row long, at long, after long, prefix long, words binary")
+    return map_batches(suffixes.repartition("prefix").sortWithinPartitions("prefix"), repeats, "row long, start long")
 
 
 def _repeats_by_count(texts: DataFrame, passage: int) -> DataFrame:
@@ -119,7 +119,7 @@ def _repeats_by_count(texts: DataFrame, passage: int) -> DataFrame:
                 over = over[(over >= 0) & (over < len(whole))]
                 yield pa.record_batch({"row": np.full(len(over), row), "start": over, "passage": whole[over]})
 
-    passages = staged(texts.mapInArrow(cut, "row long, start long, passage long"), "passages")
+    passages = staged(map_batches(texts, cut, "row long, start long, passage long"), "passages")
     return passages.join(passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1"), "passage").select("row", "start")
 
 
@@ -182,4 +182,4 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
 
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     schema = ", ".join(f"`{c}` {dict(docs.dtypes)[c]}" for c in kept)
-    return texts.join(repeats, same, "left").select(*kept, "text", "starts", "whole").mapInArrow(remove, f"{schema}, text string, n_words long, n_removed long")
+    return map_batches(texts.join(repeats, same, "left").select(*kept, "text", "starts", "whole"), remove, f"{schema}, text string, n_words long, n_removed long")

@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.llm.storage import map_batches
 from salesflow.llm.token_ids import token_ids
 from salesflow.llm.words import slices
 
@@ -105,4 +106,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"), "n_tokens": pa.array(counts, pa.int64())})
 
     sized = docs.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return sized.mapInArrow(counted, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_tokens long")
+    return map_batches(sized, counted, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_tokens long")

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesflow.llm.storage import map_batches
 from salesflow.llm.token_ids import token_ids
 from salesflow.llm.words import slices
 
@@ -67,7 +68,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
 
     share = min(1.0, sample_documents / max(1, docs.count()))
     drawn = docs.where((F.length("text") <= sample_chars) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
-    trained = _dictionary([bytes(r.ids) for r in drawn.select("text").mapInArrow(sample, "ids binary").collect()], dictionary_bytes)
+    trained = _dictionary([bytes(r.ids) for r in map_batches(drawn.select("text"), sample, "ids binary").collect()], dictionary_bytes)
     dictionary_hash = hashlib.sha256(trained).hexdigest()
     spark.createDataFrame([(dictionary_hash, bytearray(trained))], "dictionary_hash string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
     shared = spark.sparkContext.broadcast(trained)
@@ -90,7 +91,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
             start += sum(counts)
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.mapInArrow(blocks, _BLOCKS).write.parquet(f"{path}/blocks")
+    map_batches(ordered, blocks, _BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
@@ -126,4 +127,4 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None)
                 "doc_id": pa.array([ids[k] for k in chosen], pa.int64()), "start": pa.array([starts[k] for k in chosen], pa.int64()),
                 "n_tokens": pa.array([len(a) for a in arrays], pa.int64()), "ids": pa.array([a.astype("<u4").tobytes() for a in arrays], pa.binary())})
 
-    return blocks.join(F.broadcast(parts), "part").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(blocks.join(F.broadcast(parts), "part"), documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.components import components
-from salesflow.llm.storage import staged
+from salesflow.llm.storage import map_batches, staged
 from salesflow.llm.words import group_edges, slices, whole_groups
 
 
@@ -130,7 +130,7 @@ def linked_vectors(vectors: DataFrame, *, similarity: float = 0.9, sample: int =
             yield pa.record_batch([batch.column("row"), batch.column("vec_id"), pa.array([next(packed).tobytes() if v else None for v in column.is_valid().to_pylist()], pa.binary())], names=["row", "vec_id", "vector"])
 
     rows = vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
-    packed = staged(rows.mapInArrow(pack, f"row long, vec_id {dict(vectors.dtypes)['vec_id']}, vector binary").withColumn("digest", F.md5("vector")), "vectors")
+    packed = staged(map_batches(rows, pack, f"row long, vec_id {dict(vectors.dtypes)['vec_id']}, vector binary").withColumn("digest", F.md5("vector")), "vectors")
     # Equal vectors are one class, and each is linked with all others of it.
     classes = packed.where("vector IS NOT NULL").groupBy("digest").agg(F.min("row").alias("vertex"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     classes = staged(classes, "vector-classes")
@@ -161,7 +161,7 @@ def linked_vectors(vectors: DataFrame, *, similarity: float = 0.9, sample: int =
             yield pa.record_batch({"a": vertex[hit], "b": vertex[first[hit]], "links": links[hit]})
 
     if n:
-        indexed = staged(classes.mapInArrow(index, "vertex long, copies long, vector binary, keys array<long>"), "vector-codes")
+        indexed = staged(map_batches(classes, index, "vertex long, copies long, vector binary, keys array<long>"), "vector-codes")
         places = indexed.select("vertex", F.posexplode("keys").alias("table", "key"))
         sizes = places.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
         blocks = F.ceil(F.col("size") / block)
@@ -170,7 +170,7 @@ def linked_vectors(vectors: DataFrame, *, similarity: float = 0.9, sample: int =
         met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         part = F.xxhash64("table", "key", F.least("block", "other"), F.greatest("block", "other"))
         members = met.select("vertex", "table", "block", part.alias("part")).join(indexed, "vertex")
-        found = members.repartition("part").sortWithinPartitions("part", "vertex").mapInArrow(compare, "a long, b long, links long")
+        found = map_batches(members.repartition("part").sortWithinPartitions("part", "vertex"), compare, "a long, b long, links long")
     else:
         found = spark.createDataFrame([], "a long, b long, links long")
     found = staged(found, "vector-links")
