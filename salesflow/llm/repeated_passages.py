@@ -60,19 +60,19 @@ def _suffix_tree(suffixes: np.ndarray, before: np.ndarray, room_before: np.ndarr
 
 
 def _find_anchors(texts: DataFrame, passage: int) -> DataFrame:
-    """``row, doc_id, text_hash, n_words`` with each text's anchors and their prefixes."""
+    """``row, id_hash, text_hash, n_words`` with each text's anchors and their prefixes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = [text.split() for text in utf8(batch, "text")]
             prefixes = [window_hashes(word_hashes(w), PREFIX) for w in words]
             at = [_anchors(p, passage) for p in prefixes]
             yield pa.record_batch([
-                *(batch.column(c) for c in ("row", "doc_id", "text_hash")), pa.array([len(w) for w in words], pa.int64()),
+                *(batch.column(c) for c in ("row", "id_hash", "text_hash")), pa.array([len(w) for w in words], pa.int64()),
                 pa.array(at, pa.list_(pa.int64())), pa.array([p[a].view(np.int64) for p, a in zip(prefixes, at)], pa.list_(pa.int64()))],
-                names=["row", "doc_id", "text_hash", "n_words", "at", "prefix"])
+                names=["row", "id_hash", "text_hash", "n_words", "at", "prefix"])
 
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", "text")
-    schema = f"row long, doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, n_words long, at array<long>, prefix array<long>"
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "id_hash", "text_hash", "text")
+    schema = "row long, id_hash long, text_hash long, n_words long, at array<long>, prefix array<long>"
     return map_batches(rows, find, schema)
 
 
@@ -134,7 +134,10 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
     separate documents.
     """
     kept = dict.fromkeys(("doc_id", *columns))
-    texts = docs.select(*kept, F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(*kept, F.coalesce("text", F.lit("")).alias("text"))
+    # A row is found again by its id and text; plain hashes let joins and the removal of
+    # repeated rows share one shuffle of the texts.
+    texts = texts.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
     anchors = staged(_find_anchors(texts, passage), "anchors")
     # Of equal texts, one is looked into for the others; all of them repeat end to end.
     copies = anchors.where(F.size("at") > 0).groupBy("text_hash", "n_words").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
@@ -143,19 +146,19 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
     shared = single.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     repeated = staged(single.join(shared, "prefix").select("row", "at", (F.col("n") > group_size).alias("crowded")), "repeated-prefixes")
 
+    same = ["id_hash", "text_hash"]
+
     def looked_into(crowded: bool) -> DataFrame:
-        wanted = repeated.where(F.col("crowded") == crowded).groupBy("row").agg(F.collect_list("at").alias("anchors")).join(anchors.select("row", "doc_id", "text_hash"), "row")
-        wanted = wanted.select("row", "anchors", F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-        same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-        return texts.select("doc_id", "text_hash", "text").join(wanted, same).select("row", "text", "anchors").dropDuplicates(["row"])
+        wanted = repeated.where(F.col("crowded") == crowded).groupBy("row").agg(F.collect_list("at").alias("anchors")).join(anchors.select("row", *same), "row")
+        return texts.select(*same, "text").join(wanted, same).dropDuplicates(same).select("row", "text", "anchors")
 
     found = _repeats_in_groups(looked_into(False), passage)
     if not repeated.where("crowded").isEmpty():
         found = found.union(_repeats_by_count(looked_into(True), passage))
     found = found.groupBy("row").agg(F.collect_set("start").alias("starts"))
     copied = anchors.select("row", "text_hash", "n_words").join(copies.where("copies > 1").select("text_hash", "n_words"), ["text_hash", "n_words"]).select("row", F.lit(True).alias("whole"))
-    repeats = anchors.select("row", "doc_id", "text_hash").join(found, "row", "left").join(copied, "row", "left").where("starts IS NOT NULL OR whole")
-    repeats = staged(repeats.dropDuplicates(["doc_id", "text_hash"]).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "starts", "whole"), "repeats")
+    repeats = anchors.select("row", *same).join(found, "row", "left").join(copied, "row", "left").where("starts IS NOT NULL OR whole")
+    repeats = staged(repeats.dropDuplicates(same).select(*same, "starts", "whole"), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -180,6 +183,5 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
                 *(batch.column(c) for c in kept), pa.array(out, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
                 names=[*kept, "text", "n_words", "n_removed"])
 
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     schema = ", ".join(f"`{c}` {dict(docs.dtypes)[c]}" for c in kept)
     return map_batches(texts.join(repeats, same, "left").select(*kept, "text", "starts", "whole"), remove, f"{schema}, text string, n_words long, n_removed long")
