@@ -10,17 +10,16 @@ trees make it surer. Every link is then confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count as numbers_from
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from salesflow.llm.components import components
 from salesflow.llm.storage import map_batches, staged
-from salesflow.llm.words import group_edges, slices, utf8, whole_groups, window_hashes, word_hashes
+from salesflow.llm.words import group_edges, mixed, slices, utf8, whole_groups, window_hashes, word_hashes
 
 VALUES = 128  # minwise values of a class
 
@@ -58,24 +57,55 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return map_batches(rows, sign, f"row long, doc_id {kind}, text_hash long, n_shingles long, shingles_hash binary, minwise binary")
 
 
-def _children(path: Column) -> Column:
-    """The nodes below ``path`` that a class belongs to: one, and for a quarter of all
-    paths a second one, so that similar classes keep meeting on average."""
-    def child(branch: int) -> Column:
-        chosen = F.pmod(F.xxhash64(path, F.lit(branch)), F.lit(VALUES)).cast("int")
-        return F.xxhash64(path, F.lit(branch), F.substring(F.col("minwise"), 2 * chosen + 1, F.lit(2)))
+def _branched(nodes: DataFrame, levels: int) -> DataFrame:
+    """``vertex, below, parent, path``: the nodes a class belongs to on each of the next
+    ``levels`` below ``path``.
 
-    forked = F.pmod(F.xxhash64(path, F.lit("fork")), F.lit(4)) == 0
-    return F.explode(F.when(forked, F.array(child(0), child(1))).otherwise(F.array(child(0))))
+    A path chooses the minwise value that it branches by. Half of all paths choose two,
+    so that similar classes still meet far below.
+    """
+    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 16_384):
+            values = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), "<u2").reshape(-1, VALUES)
+            vertices = batch.column("vertex").to_numpy()
+            path, row = batch.column("path").to_numpy().view(np.uint64), np.arange(len(vertices))
+            for below in range(levels):
+                forked = path & np.uint64(1) == 0
+                parent, row = np.concatenate((path, path[forked])), np.concatenate((row, row[forked]))
+                second = (np.arange(len(parent)) >= len(path)).astype(np.uint64)
+                turn = mixed(parent, second)
+                path = mixed(turn, values[row, turn % np.uint64(VALUES)].astype(np.uint64))
+                yield pa.record_batch({"vertex": vertices[row], "below": np.full(len(row), below), "parent": parent.view(np.int64), "path": path.view(np.int64)})
+
+    return map_batches(nodes.select("vertex", "path", "minwise"), branch, "vertex long, below long, parent long, path long")
+
+
+def _leaves(classes: DataFrame, trees: int, depth: int, node_size: int) -> DataFrame:
+    """``vertex, path`` of all nodes whose classes are to be compared.
+
+    Few classes share a value with another, so the first branching leaves most of them
+    alone. For those in nodes that are still large, all deeper nodes are laid out at once,
+    and each path ends at its first small one.
+    """
+    roots = F.explode(F.array(*[F.xxhash64(F.lit(t)) for t in range(trees)]))
+    first = _branched(classes.withColumn("path", roots), 1).select("vertex", "path")
+    first = staged(first.join(first.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path"), "nodes")
+    large = first.where(F.col("size") > node_size).select("vertex", "path")
+    nodes = _branched(large.join(classes, "vertex"), depth - 1)
+
+    sizes = nodes.groupBy("below", "parent", "path").agg(F.count("*").alias("size")).where("size > 1")
+    parted = sizes.where(F.col("size") > node_size).select(F.col("path").alias("parent"), F.lit(True).alias("parted"))
+    ends = sizes.where((F.col("size") <= node_size) | (F.col("below") == depth - 2)).join(parted, "parent", "left").where("below = 0 OR parted")
+    # What is still large at the end agrees on every value of a long path; it is dealt into
+    # small nodes at random, again in every tree.
+    dealt = F.when(F.col("size") > node_size, F.xxhash64("path", F.pmod(F.xxhash64("vertex", "path"), F.ceil(F.col("size") / node_size))))
+    deep = nodes.select("vertex", "path").join(ends.select("path", "size"), "path").select("vertex", F.coalesce(dealt, "path").alias("path"))
+    return first.where(F.col("size") <= node_size).select("vertex", "path").union(deep)
 
 
 def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, depth: int = 6, node_size: int = 16, margin: float = 0.12) -> DataFrame:
     """``a, b, likeness`` for classes that meet in a small node and share enough minwise
-    values to be ``similarity`` alike, give or take ``margin``.
-
-    Nodes that are still larger at ``depth`` hold classes that agree on every value of a
-    long path; they are dealt into small nodes at random, again in every tree.
-    """
+    values to be ``similarity`` alike, give or take ``margin``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["path"]):
             edges = group_edges(table.column("path").to_numpy())
@@ -95,24 +125,9 @@ def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, de
                 a, b, alike = map(np.concatenate, zip(*found))
                 yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b), "likeness": alike})
 
-    roots = F.explode(F.array(*[F.lit(t) for t in range(trees)]))
-    nodes = classes.select("vertex", "minwise", roots.alias("tree")).select("vertex", _children(F.xxhash64("tree")).alias("path"))
-    pairs = None
-    for level in numbers_from(1):
-        sizes = nodes.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        nodes = staged(nodes.join(sizes, "path"), "nodes")
-        if level == depth:
-            dealt = F.when(F.col("size") > node_size, F.xxhash64("path", F.pmod(F.xxhash64("vertex", "path"), F.ceil(F.col("size") / node_size))))
-            small = nodes.select("vertex", F.coalesce(dealt, "path").alias("path"))
-        else:
-            small = nodes.where(F.col("size") <= node_size).select("vertex", "path")
-        members = small.join(classes, "vertex").select("path", "vertex", "n_shingles", "minwise")
-        compared = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double")
-        pairs = compared if pairs is None else pairs.union(compared)
-        large = nodes.where(F.col("size") > node_size)
-        if level == depth or large.isEmpty():
-            return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
-        nodes = large.select("vertex", "path").join(classes, "vertex").select("vertex", _children(F.col("path")).alias("path"))
+    members = _leaves(classes, trees, depth, node_size).join(classes, "vertex").select("path", "vertex", "n_shingles", "minwise")
+    pairs = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double")
+    return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
 
 
 def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8) -> DataFrame:
