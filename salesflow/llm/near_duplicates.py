@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from salesflow.llm.components import components
-from salesflow.llm.storage import map_batches, staged
+from salesflow.llm.storage import map_batches, placed, staged
 from salesflow.llm.words import group_edges, mixed, slices, utf8, whole_groups, window_hashes, word_hashes
 
 VALUES = 128  # minwise values of a class
@@ -36,7 +36,11 @@ def _minwise() -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``row, doc_id, text_hash, n_shingles, shingles_hash, minwise`` of every document."""
+    """``row, doc_id, text_hash, n_shingles, shingles_hash, minwise`` of every document.
+
+    A minwise value has 16 bits. The low bytes of all values come first, as a comparison of
+    two documents can do with them.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flip, scale = _minwise()
         for batch in slices(batches):
@@ -46,7 +50,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 least = np.full(VALUES, np.iinfo(np.uint64).max)
                 for first in range(0, len(s), 4096):  # a very long text in parts
                     least = np.minimum(least, ((s[first:first + 4096, None] ^ flip) * scale).min(axis=0))
-                minwise.append((least >> np.uint64(48)).astype("<u2").tobytes() if len(s) else None)
+                minwise.append((least >> np.uint64(48)).astype("<u2").view(np.uint8).reshape(VALUES, 2).T.tobytes() if len(s) else None)
             yield pa.record_batch([
                 *(batch.column(c) for c in ("row", "doc_id", "text_hash")), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()), pa.array(minwise, pa.binary())],
@@ -66,7 +70,7 @@ def _branched(nodes: DataFrame, levels: int) -> DataFrame:
     """
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 16_384):
-            values = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), "<u2").reshape(-1, VALUES)
+            halves = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), np.uint8).reshape(-1, 2, VALUES)
             vertices = batch.column("vertex").to_numpy()
             path, row = batch.column("path").to_numpy().view(np.uint64), np.arange(len(vertices))
             for below in range(levels):
@@ -74,7 +78,8 @@ def _branched(nodes: DataFrame, levels: int) -> DataFrame:
                 parent, row = np.concatenate((path, path[forked])), np.concatenate((row, row[forked]))
                 second = (np.arange(len(parent)) >= len(path)).astype(np.uint64)
                 turn = mixed(parent, second)
-                path = mixed(turn, values[row, turn % np.uint64(VALUES)].astype(np.uint64))
+                low, high = halves[row, :, turn % np.uint64(VALUES)].astype(np.uint64).T
+                path = mixed(turn, low + (high << np.uint64(8)))
                 yield pa.record_batch({"vertex": vertices[row], "below": np.full(len(row), below), "parent": parent.view(np.int64), "path": path.view(np.int64)})
 
     return map_batches(nodes.select("vertex", "path", "minwise"), branch, "vertex long, below long, parent long, path long")
@@ -103,14 +108,14 @@ def _leaves(classes: DataFrame, trees: int, depth: int, node_size: int) -> DataF
     return first.where(F.col("size") <= node_size).select("vertex", "path").union(deep)
 
 
-def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, depth: int = 6, node_size: int = 16, margin: float = 0.12) -> DataFrame:
+def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 5, depth: int = 6, node_size: int = 16, margin: float = 0.12) -> DataFrame:
     """``a, b, likeness`` for classes that meet in a small node and share enough minwise
     values to be ``similarity`` alike, give or take ``margin``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["path"]):
             edges = group_edges(table.column("path").to_numpy())
             order, sizes = table.column("vertex").to_numpy(), table.column("n_shingles").to_numpy()
-            values = np.frombuffer(b"".join(table.column("minwise").to_pylist()), "<u2").reshape(-1, VALUES)
+            values = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(-1, VALUES)
             found = []
             for first, end in zip(edges[:-1], edges[1:]):
                 i, j = np.triu_indices(end - first, 1)
@@ -125,7 +130,7 @@ def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, de
                 a, b, alike = map(np.concatenate, zip(*found))
                 yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b), "likeness": alike})
 
-    members = _leaves(classes, trees, depth, node_size).join(classes, "vertex").select("path", "vertex", "n_shingles", "minwise")
+    members = _leaves(classes, trees, depth, node_size).join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
     pairs = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double")
     return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
 
@@ -152,10 +157,12 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8)
             yield pa.record_batch([batch.column("vertex"), pa.array(sets, pa.list_(pa.int64()))], names=["vertex", "shingles"])
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
-    wanted = classes.join(compared, "vertex").select("vertex", F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-    full = staged(map_batches(texts.join(wanted, same).select("vertex", "text"), shingles, "vertex long, shingles array<long>").dropDuplicates(["vertex"]), "shingles")
+    # Plain hashes let the join and the removal of repeated rows share one shuffle of the texts.
+    same = ["id_hash", "text_hash"]
+    wanted = classes.join(compared, "vertex").select("vertex", F.xxhash64("doc_id").alias("id_hash"), "text_hash")
+    texts = docs.select(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts.join(wanted, same).dropDuplicates(same).select("vertex", "text")
+    full = placed(map_batches(texts, shingles, "vertex long, shingles array<long>"), "vertex", "shingles")
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         a, b = (full.select(F.col("vertex").alias(v), F.col("shingles").alias(f"in_{v}")) for v in "ab")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -27,6 +28,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def placed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``staged``, in buckets by ``key``: joins on it leave these rows where they are."""
+    spark = df.sparkSession
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"placed_{uuid.uuid4().hex}"
+    path = fresh_location(spark, f"llm/{name}")
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name; the files stay for ``rows``
+    return rows
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` with batches of a few megabytes.
 
