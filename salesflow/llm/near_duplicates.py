@@ -5,6 +5,9 @@ classes share as often as their shingles overlap. A tree branches the classes by
 these values, chosen by the path so far, until few classes are left in a node; those are
 compared with each other. Similar classes stay together on some path of some tree, and more
 trees make it surer. Every link is then confirmed on the full shingle sets.
+
+Nodes of many similar classes stay large. A few comparisons link most of their classes, and
+then all that are not linked yet are compared with the whole node.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from salesflow.llm.storage import map_batches, placed, staged
 from salesflow.llm.words import group_edges, mixed, slices, utf8, whole_groups, window_hashes, word_hashes
 
 VALUES = 128  # minwise values of a class
+NODE_SIZE = 16  # classes that are compared at once; a node of more is branched
 
 
 def _shingles(text: bytes, size: int) -> np.ndarray:
@@ -85,8 +89,8 @@ def _branched(nodes: DataFrame, levels: int) -> DataFrame:
     return map_batches(nodes.select("vertex", "path", "minwise"), branch, "vertex long, below long, parent long, path long")
 
 
-def _leaves(classes: DataFrame, trees: int, depth: int, node_size: int) -> DataFrame:
-    """``vertex, path`` of all nodes whose classes are to be compared.
+def _leaves(classes: DataFrame, *, trees: int = 6, depth: int = 6) -> DataFrame:
+    """``vertex, path, size`` of all nodes whose classes are to be compared.
 
     Few classes share a value with another, so the first branching leaves most of them
     alone. For those in nodes that are still large, all deeper nodes are laid out at once,
@@ -95,22 +99,22 @@ def _leaves(classes: DataFrame, trees: int, depth: int, node_size: int) -> DataF
     roots = F.explode(F.array(*[F.xxhash64(F.lit(t)) for t in range(trees)]))
     first = _branched(classes.withColumn("path", roots), 1).select("vertex", "path")
     first = staged(first.join(first.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path"), "nodes")
-    large = first.where(F.col("size") > node_size).select("vertex", "path")
+    large = first.where(F.col("size") > NODE_SIZE).select("vertex", "path")
     nodes = _branched(large.join(classes, "vertex"), depth - 1)
 
     sizes = nodes.groupBy("below", "parent", "path").agg(F.count("*").alias("size")).where("size > 1")
-    parted = sizes.where(F.col("size") > node_size).select(F.col("path").alias("parent"), F.lit(True).alias("parted"))
-    ends = sizes.where((F.col("size") <= node_size) | (F.col("below") == depth - 2)).join(parted, "parent", "left").where("below = 0 OR parted")
-    # What is still large at the end agrees on every value of a long path; it is dealt into
-    # small nodes at random, again in every tree.
-    dealt = F.when(F.col("size") > node_size, F.xxhash64("path", F.pmod(F.xxhash64("vertex", "path"), F.ceil(F.col("size") / node_size))))
-    deep = nodes.select("vertex", "path").join(ends.select("path", "size"), "path").select("vertex", F.coalesce(dealt, "path").alias("path"))
-    return first.where(F.col("size") <= node_size).select("vertex", "path").union(deep)
+    parted = sizes.where(F.col("size") > NODE_SIZE).select(F.col("path").alias("parent"), F.lit(True).alias("parted"))
+    ends = sizes.where((F.col("size") <= NODE_SIZE) | (F.col("below") == depth - 2)).join(parted, "parent", "left").where("below = 0 OR parted")
+    deep = nodes.select("vertex", "path").join(ends.select("path", "size"), "path")
+    return first.where(F.col("size") <= NODE_SIZE).select("vertex", "path", "size").union(deep.select("vertex", "path", "size"))
 
 
-def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, depth: int = 6, node_size: int = 16, margin: float = 0.12) -> DataFrame:
+def candidate_pairs(classes: DataFrame, leaves: DataFrame, similarity: float, *, margin: float = 0.12) -> DataFrame:
     """``a, b, likeness`` for classes that meet in a small node and share enough minwise
-    values to be ``similarity`` alike, give or take ``margin``."""
+    values to be ``similarity`` alike, give or take ``margin``.
+
+    Large nodes are dealt into small ones at random here; ``pairs_between`` finds the rest.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["path"]):
             edges = group_edges(table.column("path").to_numpy())
@@ -130,11 +134,48 @@ def candidate_pairs(classes: DataFrame, similarity: float, *, trees: int = 6, de
                 a, b, alike = map(np.concatenate, zip(*found))
                 yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b), "likeness": alike})
 
-    members = _leaves(classes, trees, depth, node_size).join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
+    dealt = F.when(F.col("size") > NODE_SIZE, F.xxhash64("path", F.pmod(F.xxhash64("vertex", "path"), F.ceil(F.col("size") / NODE_SIZE))))
+    members = leaves.select("vertex", F.coalesce(dealt, "path").alias("path")).join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
     pairs = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double")
     return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
 
 
+def pairs_between(classes: DataFrame, large: DataFrame, groups: DataFrame, similarity: float, *, block: int = 1000, margin: float = 0.12) -> DataFrame:
+    """``a, b`` for all classes that meet in a ``large`` node, are in different ``groups`` and
+    share enough minwise values.
+
+    Nodes of more than ``block`` classes are compared block by block in separate tasks.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["part"]):
+            vertex, sizes, group, blocks, across = (table.column(c).to_numpy() for c in ("vertex", "n_shingles", "group", "block", "across"))
+            values = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(-1, VALUES)
+            edges, runs = group_edges(table.column("part").to_numpy()), group_edges(table.column("part").to_numpy(), group)
+            ends = edges[np.searchsorted(edges, runs[:-1], "right")]
+            for start, stop, end in zip(runs[:-1], runs[1:], ends):  # a group against those after it
+                step = max(1, 65_536 // max(1, end - stop))
+                for top in range(start, stop, step) if stop < end else ():
+                    i, j = slice(top, min(top + step, stop)), slice(stop, end)
+                    near = np.minimum(sizes[i, None], sizes[j]) >= similarity * np.maximum(sizes[i, None], sizes[j])
+                    near &= ~across[start] | (blocks[i, None] != blocks[j])
+                    a, b = np.nonzero(near)
+                    good = np.count_nonzero(values[a + top] == values[b + stop], axis=1) >= (similarity - margin) * VALUES
+                    if good.any():
+                        a, b = vertex[a[good] + top], vertex[b[good] + stop]
+                        yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    grouped = large.join(groups, F.col("vertex") == F.col("node"), "left").select("vertex", "path", F.coalesce("component", "vertex").alias("group"))
+    parted = grouped.groupBy("path").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    blocks = F.ceil(F.col("size") / block)
+    dealt = grouped.join(parted.select("path", blocks.alias("blocks")), "path").withColumn("block", F.pmod(F.xxhash64("vertex", "path"), "blocks"))
+    # Each block meets every block of its node once, itself included.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other"))
+    members = met.select("vertex", "group", "block", (F.col("block") != F.col("other")).alias("across"), part.alias("part"))
+    members = members.join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
+    return map_batches(members.repartition("part").sortWithinPartitions("part", "group"), compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -149,14 +190,17 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8)
     first = F.min(F.struct("row", "text_hash", "doc_id", "n_shingles", "minwise")).alias("first")
     classes = staged(signed.where("n_shingles > 0").groupBy("shingles_hash").agg(first).select(
         "shingles_hash", F.col("first.row").alias("vertex"), "first.text_hash", "first.doc_id", "first.n_shingles", "first.minwise"), "classes")
-    pairs = staged(candidate_pairs(classes.select("vertex", "n_shingles", "minwise"), similarity), "pairs")
+    sketches = classes.select("vertex", "n_shingles", "minwise")
+    leaves = staged(_leaves(sketches), "leaves")
+    large = leaves.where(F.col("size") > NODE_SIZE)
+    pairs = staged(candidate_pairs(sketches, leaves, similarity), "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [_shingles(t, size).view(np.int64) for t in utf8(batch, "text")]
             yield pa.record_batch([batch.column("vertex"), pa.array(sets, pa.list_(pa.int64()))], names=["vertex", "shingles"])
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).union(large.select("vertex")).distinct()
     # Plain hashes let the join and the removal of repeated rows share one shuffle of the texts.
     same = ["id_hash", "text_hash"]
     wanted = classes.join(compared, "vertex").select("vertex", F.xxhash64("doc_id").alias("id_hash"), "text_hash")
@@ -176,6 +220,7 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8)
     groups = components(links)
     a, b = (groups.select(F.col("node").alias(v), F.col("component").alias(f"group_{v}")) for v in "ab")
     apart = pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+    apart = apart.select("a", "b").union(pairs_between(sketches, large, groups, similarity)).distinct()
     groups = components(links.union(confirmed(apart.join(likeliest, ["a", "b"], "left_anti"))))
 
     named = signed.select("row", "doc_id", "n_shingles", "shingles_hash").join(classes.select("shingles_hash", "vertex"), "shingles_hash", "left")

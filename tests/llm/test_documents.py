@@ -230,6 +230,16 @@ def test_near_duplicates_equal_all_pairs(docs, empty, size):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [1000, 12])
+def test_large_nodes_are_compared_in_whole(spark, block):
+    """Made-up sketches: only one class of a large linked group is like class 100."""
+    like, unlike = bytes(256), bytes(range(1, 129)) * 2
+    classes = spark.createDataFrame([(k, 50, bytearray(like if k in (37, 100) else unlike)) for k in (*range(60), 100)], "vertex long, n_shingles long, minwise binary")
+    nodes = classes.select("vertex", F.lit(5).cast("long").alias("path"))
+    groups = spark.createDataFrame([(k, 0) for k in range(60)], "node long, component long")
+    assert _rows(near_duplicates.pairs_between(classes, nodes, groups, 0.8, block=block)) == ["(100, 37)"]
+
+
 @pytest.mark.parametrize("group_size", [20_000, 2])
 def test_removed_passages_equal_all_windows(docs, empty, group_size):
     split = [(t or "").encode().split() for _, t, *_ in ROWS]
