@@ -54,6 +54,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 least = np.full(VALUES, np.iinfo(np.uint64).max)
                 for first in range(0, len(s), 4096):  # a very long text in parts
                     least = np.minimum(least, ((s[first:first + 4096, None] ^ flip) * scale).min(axis=0))
+                least = mixed(least, scale)  # the least hashes of a long text all start with zeros
                 minwise.append((least >> np.uint64(48)).astype("<u2").view(np.uint8).reshape(VALUES, 2).T.tobytes() if len(s) else None)
             yield pa.record_batch([
                 *(batch.column(c) for c in ("row", "doc_id", "text_hash")), pa.array([len(s) for s in sets], pa.int64()),

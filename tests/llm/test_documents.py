@@ -230,6 +230,12 @@ def test_near_duplicates_equal_all_pairs(docs, empty, size):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_unrelated_long_texts_share_no_minwise_values(spark):
+    texts = [(k, " ".join(f"{k}w{n}" for n in range(100_000))) for k in range(2)]
+    a, b = (np.frombuffer(r.minwise, np.uint8).reshape(2, -1) for r in near_duplicates.signatures(spark.createDataFrame(texts, "doc_id long, text string"), 4).collect())
+    assert (a == b).all(axis=0).sum() <= 1
+
+
 @pytest.mark.parametrize("block", [1000, 12])
 def test_large_nodes_are_compared_in_whole(spark, block):
     """Made-up sketches: only one class of a large linked group is like class 100."""
