@@ -27,11 +27,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: that with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept")
-    # Of rows that repeat an id, the first text by hash stands for the document.
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")})
-    chosen = keyed.groupBy("_id").agg(F.min("_hash").alias("_hash")).join(kept.select(F.coalesce("doc_id", F.lit(-1)).alias("_id")).distinct(), "_id")
-    return keyed.join(chosen, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(*COLUMNS)
+    return near_duplicates.without_near_duplicates(docs).select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

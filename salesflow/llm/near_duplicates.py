@@ -177,15 +177,9 @@ def pairs_between(classes: DataFrame, large: DataFrame, groups: DataFrame, simil
     return map_batches(members.repartition("part").sortWithinPartitions("part", "group"), compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` of every document.
-
-    Documents are linked if their sets of ``size``-word shingles (A-Z in lower case) have a
-    Jaccard similarity of at least ``similarity``. ``component_id`` is the smallest
-    ``doc_id`` that links lead to, and the document with that id is ``kept``. A text with
-    fewer words is one shingle; one without words, or null, is linked with nothing. Rows that
-    share a ``doc_id`` are separate documents; a null ``doc_id`` names no component but its own.
-    """
+def _grouped(docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component`` of every document; ``component`` is the
+    same for all documents that links lead to."""
     signed = staged(signatures(docs, size), "signatures")
     # The first row of a class stands for it.
     first = F.min(F.struct("row", "text_hash", "doc_id", "n_shingles", "minwise")).alias("first")
@@ -224,7 +218,36 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8)
     apart = apart.select("a", "b").union(pairs_between(sketches, large, groups, similarity)).distinct()
     groups = components(links.union(confirmed(apart.join(likeliest, ["a", "b"], "left_anti"))))
 
-    named = signed.select("row", "doc_id", "n_shingles", "shingles_hash").join(classes.select("shingles_hash", "vertex"), "shingles_hash", "left")
-    named = named.join(groups, F.col("vertex") == F.col("node"), "left").withColumn("component", F.coalesce("component", "vertex", "row"))
+    named = signed.select("row", "doc_id", "text_hash", "n_shingles", "shingles_hash").join(classes.select("shingles_hash", "vertex"), "shingles_hash", "left")
+    named = named.join(groups, F.col("vertex") == F.col("node"), "left")
+    return named.select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "vertex", "row").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` of every document.
+
+    Documents are linked if their sets of ``size``-word shingles (A-Z in lower case) have a
+    Jaccard similarity of at least ``similarity``. ``component_id`` is the smallest
+    ``doc_id`` that links lead to, and the document with that id is ``kept``. A text with
+    fewer words is one shingle; one without words, or null, is linked with nothing. Rows that
+    share a ``doc_id`` are separate documents; a null ``doc_id`` names no component but its own.
+    """
+    named = _grouped(docs, size, similarity)
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component").select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, *, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` links.
+
+    It is the row with the smallest ``doc_id``, null last, and of several such rows one with
+    the least text hash. Texts without words are linked with nothing, so all of them stay.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = _grouped(docs, size, similarity).groupBy("component").agg(F.min(order).alias("first"), (F.max("n_shingles") == 0).alias("_wordless"))
+    same = ["_id_hash", "_text_hash"]
+    chosen = first.select(F.xxhash64("first.doc_id").alias("_id_hash"), F.col("first.text_hash").alias("_text_hash"), "_wordless").dropDuplicates(same)
+    rows = docs.withColumns({"_id_hash": F.xxhash64("doc_id"), "_text_hash": F.xxhash64("text")}).join(chosen, same)
+    # Rows equal in id and text are in one group, unless they have no words.
+    single = rows.withColumn("_row", F.when(F.col("_wordless"), F.monotonically_increasing_id()))
+    return single.dropDuplicates([*same, "_row"]).select(*docs.columns)

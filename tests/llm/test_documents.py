@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesflow.llm import (
     language, near_duplicates, packing, quality, repeated_passages, source_mix, suffix_model, token_counts, token_store,
 )
@@ -230,6 +231,15 @@ def test_near_duplicates_equal_all_pairs(docs, empty, size):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    """Made-up rows that share an id, or have none, but differ in text."""
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(80)) for name in "abcd")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (8, c + " end"), (9, d), (None, ""), (None, ""), (5, None)]
+    docs = _frame(spark, [(i, t, "xa", "s0") for i, t in rows]).repartition(3)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").select("doc_id", "text")
+    assert _rows(kept) == sorted(map(str, [(None, a), (None, b), (7, c), (7, d), (None, ""), (None, ""), (5, None)]))
+
+
 def test_unrelated_long_texts_share_no_minwise_values(spark):
     texts = [(k, " ".join(f"{k}w{n}" for n in range(100_000))) for k in range(2)]
     a, b = (np.frombuffer(r.minwise, np.uint8).reshape(2, -1) for r in near_duplicates.signatures(spark.createDataFrame(texts, "doc_id long, text string"), 4).collect())
