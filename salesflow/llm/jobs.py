@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import language, near_duplicates, packing, quality, repeated_passages, source_mix, suffix_model, token_counts, token_store, vector_duplicates
+from salesflow.llm import language, near_duplicates, packing, quality, repeated_passages, source_mix, suffix_model, token_counts, token_store, toxicity, vector_duplicates
 from salesflow.llm.storage import read_table
 from salesflow.llm.words import WORD_GAP
 from salesflow.session import fresh_location
@@ -82,3 +82,11 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9, and each one's number of links."""
     return vector_duplicates.linked_vectors(read_table(spark, root, "embeddings"), similarity=0.9)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being toxic; a fifth of them is held out from learning."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = toxicity.learn(docs, labels.where(~held_out(5, 0)))
+    scores = toxicity.score(docs, model, "doc_id", held_out(5, 0).alias("held_out"))
+    return scores.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
