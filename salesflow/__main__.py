@@ -28,7 +28,7 @@ def report_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m salesflow", description="Run one salesflow report.")
     parser.add_argument("report", choices=report_names())
-    parser.add_argument("root", help="the company's data root holding the twelve extracts")
+    parser.add_argument("root", help="the company's data root holding the thirteen extracts")
     parser.add_argument("--output", help="write the report here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")

@@ -8,7 +8,7 @@ from salesflow.functions.columns import (
     ref_key,
     total,
 )
-from salesflow.functions.joins import left_join
+from salesflow.functions.joins import left_join, spread_join
 
 __all__ = [
     "as_of_column",
@@ -17,5 +17,6 @@ __all__ = [
     "left_join",
     "product_order",
     "ref_key",
+    "spread_join",
     "total",
 ]

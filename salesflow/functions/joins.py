@@ -27,7 +27,7 @@ def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], *
     A NULL key never matches, but every row holding one would hash to the same
     shuffle partition (lines without invoice, text lines without a number, lines
     without lot movements) and make one task do a large share of the work. Here a
-    NULL key is replaced by a hash of the whole row for partitioning only, and the
+    NULL key is replaced by a hash of the row for partitioning only, and the
     join condition also requires the original key to be set, so such rows are
     spread evenly and still come out unmatched. Nothing is computed twice.
 
@@ -38,7 +38,9 @@ def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], *
     Column names of the two sides must be distinct.
     """
     types = {f.name: f.dataType for f in left.schema.fields}
-    salt = F.xxhash64(*[F.col(c) for c in left.columns])
+    # Ids, numbers and dates tell rows apart well enough; long texts are dear to hash.
+    short = [c for c, dtype in types.items() if not isinstance(dtype, (T.StringType, T.ArrayType))]
+    salt = F.xxhash64(*(short or left.columns))
     cond = F.lit(True)
     for lcol, rcol in pairs:
         cond = cond & (_spread(lcol, types[lcol], salt) == F.col(rcol)) & F.col(lcol).isNotNull()
@@ -51,3 +53,38 @@ def left_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], *
         F.explode(F.when(hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
     return left.join(right, cond & (F.col("_bucket") == F.col("_r_bucket")), "left").drop("_bucket", "_r_bucket")
+
+
+def spread_join(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], *, part_rows: int = 1000) -> DataFrame:
+    """Inner equi-join on ``left_col == right_col`` pairs that spreads crowded keys.
+
+    Where m rows on the left and n on the right share a key, one task would make m x n
+    rows. Keys on more than ``part_rows`` right rows are therefore found first. The rows
+    that hold one are dealt into parts on both sides, every left part meets every right
+    part, and each meeting is a key of its own. All pairs come out, once each.
+
+    At most 10,000 keys, the most frequent, are treated so; any other is on fewer than one
+    in 10,000 of the right rows. Column names of the two sides must be distinct.
+    """
+    left_keys, right_keys = [p[0] for p in pairs], [p[1] for p in pairs]
+    crowded = (
+        right.dropna(subset=right_keys).groupBy(*right_keys).agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > part_rows).orderBy(F.desc("_rows")).limit(10_000)
+        .select(*(F.col(c).alias(f"_key_{c}") for c in right_keys), F.ceil(F.col("_rows") / part_rows).cast("int").alias("_parts"))
+    )
+
+    def dealt(side: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+        salt = F.xxhash64(*side.columns)
+        is_crowded = F.lit(True)
+        for key, right_key in zip(keys, right_keys):
+            is_crowded = is_crowded & (F.col(key) == F.col(f"_key_{right_key}"))
+        parts = F.coalesce("_parts", F.lit(1))
+        return side.join(F.broadcast(crowded), is_crowded, "left").select(
+            *side.columns, F.pmod(salt, parts).cast("int").alias(own), F.explode(F.sequence(F.lit(0), parts - 1)).alias(other))
+
+    one = dealt(left, left_keys, "_left_part", "_right_part")
+    other = dealt(right, right_keys, "_r_right_part", "_r_left_part")
+    meets = (F.col("_left_part") == F.col("_r_left_part")) & (F.col("_right_part") == F.col("_r_right_part"))
+    for left_key, right_key in pairs:
+        meets = meets & (F.col(left_key) == F.col(right_key))
+    return one.join(other, meets, "inner").drop("_left_part", "_right_part", "_r_left_part", "_r_right_part")

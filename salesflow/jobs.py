@@ -1,6 +1,6 @@
 """Batch jobs: each runs one report over a company's data root.
 
-Every job takes ``(spark, root)``, where ``root`` is the folder holding the twelve
+Every job takes ``(spark, root)``, where ``root`` is the folder holding the thirteen
 extracts, and returns the report as a DataFrame without running it. Report
 parameters come from session settings so a scheduler can pin them:
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import as_of_column
 from salesflow.operators import checks, fefo, invoices, items, lookups, lots, orders, sales
-from salesflow.plans import billing, trace
+from salesflow.plans import billing, documents, trace
 from salesflow.session import fresh_location, storage_root
 from salesflow.sources.tables import Tables
 from salesflow.sources.tables import invoice_headers as _invoice_headers
@@ -81,7 +81,7 @@ def invoice_text_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Row, repeat and key counts of the twelve tables, and whether each matches its declared
+    """Row, repeat and key counts of the thirteen tables, and whether each matches its declared
     schema. A missing table fails the run."""
     return checks.input_profile(spark, root)
 
@@ -449,6 +449,28 @@ def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_lead_time_quantiles(_tables(spark, root))
 
 
+# Documents and stock ----------------------------------------------------------------------------
+
+def order_invoice_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the invoices that bill it, through deliveries or else the reference."""
+    return orders.order_invoice_links(_tables(spark, root))
+
+
+def billing_text_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Free-text lines with their position on the printed invoice."""
+    return invoices.text_positions(_tables(spark, root))
+
+
+def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per invoice, its lines in print order with their lots."""
+    return documents.invoice_documents(_tables(spark, root))
+
+
+def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of every product and warehouse at each month end, as known now and as booked then."""
+    return lots.month_end_stock(_tables(spark, root), report_as_of(spark))
+
+
 # Streams ----------------------------------------------------------------------------------------
 
 def _stream_location(spark: SparkSession, name: str, root: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schema as S
-from salesflow.functions import ref_key, total
+from salesflow.functions import ref_key, spread_join, total
 from salesflow.operators.lookups import code_names, partner_contacts
 from salesflow.operators.lots import DELIVERY_DOC
 from salesflow.operators.orders import reference_keys
@@ -175,10 +175,8 @@ def reference_cross_matches(tables: Tables) -> DataFrame:
     invoices = tables.invoice.select(
         "invoice_id", F.col("customer_code").alias("invoice_customer"), ref_key(F.col("customer_ref")).alias("i_key")
     ).where(F.col("i_key").isNotNull())
-    return orders.join(
-        invoices,
-        (F.col("ref_key") == F.col("i_key")) & (F.col("order_customer") != F.col("invoice_customer")),
-        "inner",
+    return spread_join(orders, invoices, [("ref_key", "i_key")]).where(
+        F.col("order_customer") != F.col("invoice_customer")
     ).select("order_id", "invoice_id", "ref_key", "order_customer", "invoice_customer")
 
 
@@ -197,25 +195,31 @@ def customer_ref_collisions(tables: Tables) -> DataFrame:
 
 
 def _profile_one(name: str, df: DataFrame, schema_ok: bool) -> DataFrame:
-    key = df.columns[0]
-    per_content = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Counts of one table. Rows are told apart by two 64-bit hashes of their whole
+    content, so that a long row costs no more to shuffle than a short one."""
+    # Hashes pass over nulls, so lists are hashed as text and nulls are marked apart.
+    content = [F.to_json(c, {"ignoreNullFields": "false"}) if kind.startswith("array") else F.col(c) for c, kind in df.dtypes]
+    content.append(F.concat(*(F.isnull(c).cast("int") for c in df.columns)))
+    per_content = df.select(
+        F.col(df.columns[0]).alias("key"), F.xxhash64(*content).alias("hash"), F.xxhash64(F.lit(name), *content).alias("second_hash"),
+    ).groupBy("key", "hash", "second_hash").agg(F.count(F.lit(1)).alias("n"))
+    total, with_key = F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("n"))), F.lit(0))
     return per_content.agg(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
-        (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-        (F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("n"))), F.lit(0))
-         - F.countDistinct(F.col(key))).cast("bigint").alias("repeated_keys"),
+        total.cast("bigint").alias("row_count"),
+        (total - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        (total - with_key).cast("bigint").alias("null_keys"),
+        (with_key - F.countDistinct("key")).cast("bigint").alias("repeated_keys"),
         F.lit(schema_ok).alias("schema_ok"),
     )
 
 
 def input_profile(spark: SparkSession, root: str, tables: Tables | None = None) -> DataFrame:
-    """Row, repeat and key counts of the twelve tables, and whether each matches its
+    """Row, repeat and key counts of the thirteen tables, and whether each matches its
     declared schema. A missing table fails the run.
 
-    Rows are counted per distinct content first (lists included), so each table is
-    profiled by one aggregation that combines partially before it shuffles.
+    A table that matches is read with its declared schema; one that does not is
+    profiled as it is stored.
     """
     bundle = tables or Tables(spark, root, check=False)
     parts = []
@@ -223,7 +227,7 @@ def input_profile(spark: SparkSession, root: str, tables: Tables | None = None)
         raw = None
         for path in bundle.locations(name):
             try:
-                raw = spark.read.parquet(path)
+                raw, found = spark.read.parquet(path), path
                 break
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -231,5 +235,6 @@ def input_profile(spark: SparkSession, root: str, tables: Tables | None = None)
         if raw is None:
             raise MissingTable(f"table {name} not found under {root}")
         problems = [p for p in S.schema_differences(raw.schema, declared) if not p.startswith("undeclared")]
-        parts.append(_profile_one(name, raw, not problems))
+        rows = raw if problems else spark.read.schema(declared).parquet(found)
+        parts.append(_profile_one(name, rows, not problems))
     return reduce(DataFrame.unionByName, parts)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions import as_of_column, days_between, left_join, total
 from salesflow.operators.invoices import TEXT_LINE_SOURCE, invoice_lines
+from salesflow.schema import SUM
 from salesflow.sources.tables import Tables
 
 # Stock log document types and effects.
@@ -85,18 +86,23 @@ def invoice_line_lots(tables: Tables) -> DataFrame:
     )
 
 
-def logs_with_lots(tables: Tables, *, lot_by: str = "seq") -> DataFrame:
-    """Delivery stock logs with each of their lot lines and the lot found.
+def attach_delivered_lots(lines: DataFrame, doc_col: str, item_col: str, *, tables: Tables,
+                          lot_by: str = "seq") -> DataFrame:
+    """Attach the delivery stock logs of each line's base document and their lots.
 
-    ``lot_by="seq"`` finds the lot by item and lot sequence, ``"id"`` by lot id.
-    Lot lines keep their stored sign and zero quantities; a log without lot lines
-    keeps one row of NULLs.
+    ``lot_by="seq"`` finds the lot by item and lot sequence, ``"id"`` by lot id. Lot lines keep
+    their stored sign and zero quantities; a log without lot lines, or a line without logs,
+    keeps one row of NULLs. Adds ``dlog_id``, ``log_date``, ``lot_qty``, ``found_lot_id`` and
+    ``lot_number`` (plus helper columns).
+
+    Each join starts from the rows reached so far, so that the logs of other documents
+    never meet their lots.
     """
     logs = delivery_stock_logs(tables).select(
         F.col("log_id").alias("dlog_id"), F.col("doc_id").alias("dlog_doc_id"),
         F.col("item_code").alias("dlog_item_code"), "log_date",
     )
-    lines = tables.stock_log_line.select(
+    lot_lines = tables.stock_log_line.select(
         F.col("log_id").alias("line_log_id"), F.col("item_code").alias("line_item_code"),
         F.col("quantity").alias("lot_qty"), F.col("lot_id").alias("line_lot_id"),
         F.col("lot_seq").alias("line_lot_seq"),
@@ -105,28 +111,13 @@ def logs_with_lots(tables: Tables, *, lot_by: str = "seq") -> DataFrame:
         F.col("lot_id").alias("found_lot_id"), F.col("item_code").alias("lot_item_code"),
         F.col("lot_seq").alias("found_lot_seq"), "lot_number",
     )
-    if lot_by == "seq":
-        lot_cond = (F.col("line_item_code") == F.col("lot_item_code")) & (
-            F.col("line_lot_seq") == F.col("found_lot_seq"))
-    elif lot_by == "id":
-        lot_cond = F.col("line_lot_id") == F.col("found_lot_id")
-    else:
+    lot_keys = {"seq": [("line_item_code", "lot_item_code"), ("line_lot_seq", "found_lot_seq")],
+                "id": [("line_lot_id", "found_lot_id")]}
+    if lot_by not in lot_keys:
         raise ValueError("lot_by must be 'seq' or 'id'")
-    return (
-        logs.join(lines, F.col("dlog_id") == F.col("line_log_id"), "left")
-        .join(lots, lot_cond, "left")
-    )
-
-
-def attach_delivered_lots(lines: DataFrame, doc_col: str, item_col: str, *, tables: Tables,
-                          lot_by: str = "seq") -> DataFrame:
-    """Attach the delivery stock logs of each line's base document and their lots.
-
-    Adds ``dlog_id``, ``log_date``, ``lot_qty``, ``found_lot_id`` and ``lot_number``
-    (plus helper columns); unmatched lines keep one row of NULLs.
-    """
-    chain = logs_with_lots(tables, lot_by=lot_by)
-    return left_join(lines, chain, [(doc_col, "dlog_doc_id"), (item_col, "dlog_item_code")])
+    rows = left_join(lines, logs, [(doc_col, "dlog_doc_id"), (item_col, "dlog_item_code")])
+    rows = left_join(rows, lot_lines, [("dlog_id", "line_log_id")])
+    return left_join(rows, lots, lot_keys[lot_by])
 
 
 def delivered_lots(tables: Tables, *, lot_by: str = "seq") -> DataFrame:
@@ -296,6 +287,44 @@ def lot_stock_balance(tables: Tables) -> DataFrame:
              (F.col("received_qty") - F.col("issued_qty")).cast("decimal(38,6)").alias("net_qty"))
 
 
+def month_end_stock(tables: Tables, as_of: dt.datetime | str | Column | None = None) -> DataFrame:
+    """Stock of every product and warehouse at the end of each month that is over at ``as_of``.
+
+    ``closing_qty`` counts all movements posted before the month's end; ``booked_qty`` only those
+    also entered by then, which is what the books showed at the time. A movement changes the
+    one from its posting month on, the other from the later of posting and entry month on.
+    Changes are summed per month first; each month with a change then covers the months up
+    to the next change, so the calendar has no gaps and nothing is joined to it.
+    """
+    when = as_of if isinstance(as_of, Column) else as_of_column(as_of)
+    last_month = F.add_months(F.trunc(when, "month"), -1)
+    logs = tables.stock_log.where((F.col("stock_effect") == STOCK_MOVED) & F.col("log_date").isNotNull()).select(
+        F.col("log_id").alias("moved_log_id"), "warehouse_code",
+        F.trunc("log_date", "month").alias("posted"), F.trunc(F.greatest("log_date", "created_at"), "month").alias("entered"),
+        F.col("created_at").isNotNull().alias("is_entered"))
+    moves = logs.join(tables.stock_log_line, F.col("moved_log_id") == F.col("log_id"), "inner")
+    none = F.lit(0).cast("decimal(19,6)")
+
+    def change(month: str, closing: Column, booked: Column) -> Column:
+        return F.struct(F.col(month).alias("month"), closing.alias("closing"), booked.alias("booked"))
+
+    q = F.col("quantity")
+    changes = F.when(~F.col("is_entered"), F.array(change("posted", q, none))).when(
+        F.col("posted") == F.col("entered"), F.array(change("posted", q, q))).otherwise(
+        F.array(change("posted", q, none), change("entered", none, q)))
+    monthly = moves.select("item_code", "warehouse_code", F.explode(changes).alias("c")).groupBy(
+        "item_code", "warehouse_code", F.col("c.month").alias("month")
+    ).agg(total("c.closing").alias("closing"), total("c.booked").alias("booked"))
+    in_order = Window.partitionBy("item_code", "warehouse_code").orderBy("month")
+    until = F.least(F.add_months(F.lead("month").over(in_order), -1), last_month)
+    return monthly.select(
+        "item_code", "warehouse_code", "month", F.sum("closing").over(in_order).cast(SUM).alias("closing_qty"),
+        F.sum("booked").over(in_order).cast(SUM).alias("booked_qty"), until.alias("until"),
+    ).where(F.col("month") <= F.col("until")).select(
+        "item_code", "warehouse_code", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "closing_qty", "booked_qty")
+
+
 def expired_stock_on_hand(tables: Tables, as_of: dt.datetime | str | Column | None = None) -> DataFrame:
     """Warehouse holdings of lots whose expiry date lies before ``as_of``."""
     when = as_of if isinstance(as_of, Column) else as_of_column(as_of)

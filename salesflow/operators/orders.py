@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions import as_of_column, cutoff_column, days_between, left_join, ref_key, total
+from salesflow.functions import as_of_column, cutoff_column, days_between, left_join, ref_key, spread_join, total
 from salesflow.sources.tables import Tables
 
 # Order lines that are never traced (the pallet line).
@@ -133,9 +133,8 @@ def attach_invoices_by_reference(lines: DataFrame, tables: Tables) -> DataFrame:
     compare upper-cased without trailing blanks, so different customers using the
     same reference cross-match.
     """
-    matched = lines.withColumn("ord_ref_key", ref_key(F.col("customer_ref"))).join(
-        invoices_with_reference(tables), F.col("ord_ref_key") == F.col("inv_ref_key"), "inner"
-    )
+    matched = spread_join(lines.withColumn("ord_ref_key", ref_key(F.col("customer_ref"))),
+                          invoices_with_reference(tables), [("ord_ref_key", "inv_ref_key")])
     inv_lines = tables.invoice_line.select(
         F.col("invoice_id").alias("ril_invoice_id"), F.col("line_num").alias("il_line_num"),
         F.col("base_doc_id").alias("il_base_doc_id"), F.col("item_code").alias("il_item_code"),
@@ -171,6 +170,49 @@ def reference_keys(tables: Tables) -> DataFrame:
     return orders.unionByName(invoices).withColumn("ref_key", ref_key(F.col("customer_ref")))
 
 
+def order_invoice_links(tables: Tables) -> DataFrame:
+    """Every pair of an order and an invoice that bills it, by the strongest link there is.
+
+    A ``delivery`` link goes through a delivery line of the order and an invoice line of that
+    delivery. Only where neither the order nor the invoice has one, an uncancelled order and an
+    invoice of the same customer with the same purchase reference have a ``reference`` link.
+    Such a link is ``ambiguous`` if the order or the invoice has another one, which holds for
+    all links of a customer's reference as soon as it has more than one.
+    """
+    delivered = tables.delivery_line.where(F.col("base_doc_id").isNotNull()).select(
+        F.col("base_doc_id").alias("order_id"), "delivery_id").distinct()
+    billed = tables.invoice_line.where(F.col("base_doc_id").isNotNull()).select(
+        F.col("base_doc_id").alias("b_delivery_id"), "invoice_id").distinct()
+    order_ids = tables.sales_order.select(F.col("order_id").alias("known_order"))
+    invoice_ids = tables.invoice.select(F.col("invoice_id").alias("known_invoice"))
+    by_delivery = (
+        spread_join(delivered, billed, [("delivery_id", "b_delivery_id")]).select("order_id", "invoice_id").distinct()
+        .join(order_ids, F.col("order_id") == F.col("known_order"), "left_semi")
+        .join(invoice_ids, F.col("invoice_id") == F.col("known_invoice"), "left_semi")
+    )
+    linked = by_delivery.select(F.col("order_id").alias("linked_order"), F.col("invoice_id").alias("linked_invoice"))
+
+    orders = tables.sales_order.where(F.col("canceled") != "Y").select(
+        "order_id", F.col("customer_code").alias("o_customer"), ref_key(F.col("customer_ref")).alias("o_key")
+    ).where(F.col("o_key").isNotNull()).join(linked, F.col("order_id") == F.col("linked_order"), "left_anti").distinct()
+    invoices = tables.invoice.select(
+        "invoice_id", F.col("customer_code").alias("i_customer"), ref_key(F.col("customer_ref")).alias("i_key")
+    ).where(F.col("i_key").isNotNull()).join(linked, F.col("invoice_id") == F.col("linked_invoice"), "left_anti").distinct()
+    # Within a customer's reference every order meets every invoice, so the numbers of both
+    # tell whether a link is the only one.
+    sizes = (
+        orders.select(F.col("o_customer").alias("s_customer"), F.col("o_key").alias("s_key"), F.lit(1).alias("o"), F.lit(0).alias("i"))
+        .unionByName(invoices.select(F.col("i_customer").alias("s_customer"), F.col("i_key").alias("s_key"), F.lit(0).alias("o"), F.lit(1).alias("i")))
+        .groupBy("s_customer", "s_key").agg(F.sum("o").alias("n_orders"), F.sum("i").alias("n_invoices"))
+        .where((F.col("n_orders") > 0) & (F.col("n_invoices") > 0))
+    )
+    sized = orders.join(sizes, (F.col("o_customer") == F.col("s_customer")) & (F.col("o_key") == F.col("s_key")), "inner").select(
+        "order_id", "o_customer", "o_key", (F.col("n_orders") * F.col("n_invoices") > 1).alias("ambiguous"))
+    by_reference = spread_join(sized, invoices, [("o_customer", "i_customer"), ("o_key", "i_key")])
+    return by_delivery.select("order_id", "invoice_id", F.lit("delivery").alias("link_kind"), F.lit(False).alias("ambiguous")).unionByName(
+        by_reference.select("order_id", "invoice_id", F.lit("reference").alias("link_kind"), "ambiguous"))
+
+
 def delivery_lines(tables: Tables) -> DataFrame:
     """Delivery headers with the line numbers they carry (NULL for a delivery without lines)."""
     lines = tables.delivery_line.select(F.col("delivery_id").alias("l_delivery_id"), "line_num")

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve ERP extracts.
+"""Declared schemas of the thirteen ERP extracts.
 
 Every table is read with exactly these columns and types. Money and quantities are
 ``decimal(19,6)``, times are timestamps without zone, document ids are 64-bit.
@@ -59,6 +59,8 @@ INVOICE_LINE = _struct(
     ("line_total", MONEY), ("warehouse_code", STR),
 )
 
+INVOICE_TEXT_PLACE = _struct(("invoice_id", LONG), ("line_pos", INT), ("after_line_num", INT))
+
 STOCK_LOG = _struct(
     ("log_id", LONG), ("doc_id", LONG), ("apply_type", INT), ("doc_line", INT),
     ("item_code", STR), ("item_name", STR), ("doc_qty", MONEY), ("defined_qty", MONEY),
@@ -100,6 +102,7 @@ TABLES: dict[str, T.StructType] = {
     "delivery_line": DELIVERY_LINE,
     "invoice": INVOICE,
     "invoice_line": INVOICE_LINE,
+    "invoice_text_place": INVOICE_TEXT_PLACE,
     "stock_log": STOCK_LOG,
     "stock_log_line": STOCK_LOG_LINE,
     "lot": LOT,
@@ -119,6 +122,7 @@ CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "delivery_line": ("item_code", "warehouse_code"),
     "invoice": ("customer_code", "parent_customer_code", "pay_to_code", "route_code"),
     "invoice_line": ("item_code", "warehouse_code"),
+    "invoice_text_place": (),
     "stock_log": ("item_code", "warehouse_code"),
     "stock_log_line": ("item_code",),
     "lot": ("item_code",),

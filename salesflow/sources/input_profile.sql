@@ -1,4 +1,4 @@
--- Row, repeat and key counts of the twelve tables; all conform to their declarations.
+-- Row, repeat and key counts of the thirteen tables; all conform to their declarations.
 SELECT 'sales_order' AS table_name, (SELECT COUNT(*) FROM sales_order)::BIGINT AS row_count,
        ((SELECT COUNT(*) FROM sales_order) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sales_order) d))::BIGINT AS repeated_rows,
        (SELECT COUNT(*) FROM sales_order WHERE order_id IS NULL)::BIGINT AS null_keys,
@@ -35,6 +35,12 @@ SELECT 'invoice_line' AS table_name, (SELECT COUNT(*) FROM invoice_line)::BIGINT
        ((SELECT COUNT(invoice_id) FROM invoice_line) - (SELECT COUNT(DISTINCT invoice_id) FROM invoice_line))::BIGINT AS repeated_keys,
        TRUE AS schema_ok
 UNION ALL
+SELECT 'invoice_text_place' AS table_name, (SELECT COUNT(*) FROM invoice_text_place)::BIGINT AS row_count,
+       ((SELECT COUNT(*) FROM invoice_text_place) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM invoice_text_place) d))::BIGINT AS repeated_rows,
+       (SELECT COUNT(*) FROM invoice_text_place WHERE invoice_id IS NULL)::BIGINT AS null_keys,
+       ((SELECT COUNT(invoice_id) FROM invoice_text_place) - (SELECT COUNT(DISTINCT invoice_id) FROM invoice_text_place))::BIGINT AS repeated_keys,
+       TRUE AS schema_ok
+UNION ALL
 SELECT 'stock_log' AS table_name, (SELECT COUNT(*) FROM stock_log)::BIGINT AS row_count,
        ((SELECT COUNT(*) FROM stock_log) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM stock_log) d))::BIGINT AS repeated_rows,
        (SELECT COUNT(*) FROM stock_log WHERE log_id IS NULL)::BIGINT AS null_keys,

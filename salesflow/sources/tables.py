@@ -1,4 +1,4 @@
-"""Typed access to a company's twelve ERP extracts.
+"""Typed access to a company's thirteen ERP extracts.
 
 A :class:`Tables` bundle resolves each table under a company data root (or a
 catalog database), checks it against the declared schema and hands out lazy
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,21 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*S.TABLES[name].fieldNames())
 
 
+# Files that matched their declaration, by table and path, with their state at that time.
+_MATCHED: dict[tuple[str, str], tuple[int, ...]] = {}
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple[int, ...] | None:
+    """When a table's folder or file was last changed, its size and number of files."""
+    try:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+        content = files.getContentSummary(place)
+        return files.getFileStatus(place).getModificationTime(), content.getLength(), content.getFileCount()
+    except Py4JJavaError:
+        return None
+
+
 class Tables:
     """Lazy, schema-checked DataFrames of one company's extracts.
 
@@ -68,7 +84,7 @@ class Tables:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, **kw) -> "Tables":
-        """Read the twelve tables from a catalog database instead of a folder."""
+        """Read the thirteen tables from a catalog database instead of a folder."""
         return cls(spark, None, database=database, **kw)
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
@@ -95,9 +111,13 @@ class Tables:
         last: Exception | None = None
         for path in self.locations(name):
             try:
-                if self.check:
-                    # The footer schema decides; the checked frame is then used as is.
-                    return check_schema(name, self.spark.read.parquet(path))
+                # Footers are read again only if the files changed since they matched.
+                state = _file_state(self.spark, path) if self.check else None
+                if self.check and (state is None or _MATCHED.get((name, path)) != state):
+                    df = check_schema(name, self.spark.read.parquet(path))
+                    if state is not None:
+                        _MATCHED[name, path] = state
+                    return df
                 return self.spark.read.schema(S.TABLES[name]).parquet(path)
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -153,6 +173,7 @@ class Tables:
     delivery_line: DataFrame
     invoice: DataFrame
     invoice_line: DataFrame
+    invoice_text_place: DataFrame
     stock_log: DataFrame
     stock_log_line: DataFrame
     lot: DataFrame

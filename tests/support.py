@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 
 TABLE_NAMES = (
-    "sales_order", "sales_order_line", "delivery", "delivery_line", "invoice", "invoice_line",
+    "sales_order", "sales_order_line", "delivery", "delivery_line", "invoice", "invoice_line", "invoice_text_place",
     "stock_log", "stock_log_line", "lot", "business_partner", "item", "code_list",
 )
 PACKAGE_DIR = Path(__file__).resolve().parent.parent / "salesflow"
@@ -52,7 +52,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     return v
 
 

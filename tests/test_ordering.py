@@ -10,10 +10,6 @@ def _nulls_first(v):
     return (v is not None, v)
 
 
-def _nulls_last(v):
-    return (v is None, v)
-
-
 def test_sales_trace_rows_come_sorted(spark):
     rows = jobs.sales_trace(spark, data_dir("sf0.01")).collect()
     keys = [(r.order_status, r.order_number, _nulls_first(r.customer_code)) for r in rows]
@@ -23,7 +19,14 @@ def test_sales_trace_rows_come_sorted(spark):
 
 
 def test_billing_rows_come_in_print_order(spark):
-    rows = jobs.billing_print_order(spark, data_dir("sf0.001")).collect()
-    keys = [(r.invoice_number, r.invoice_id, _nulls_last(r.product_order), _nulls_last(r.line_num),
-             _nulls_last(r.description)) for r in rows]
-    assert keys == sorted(keys)
+    root = data_dir("sf0.001")
+    documents = {r.invoice_id: [line.description for line in r.lines] for r in jobs.invoice_documents(spark, root).collect()}
+    printed: dict[int, list] = {}
+    for r in jobs.billing_print_order(spark, root).collect():
+        lines = printed.setdefault(r.invoice_id, [])
+        # A line is repeated for each of its lots.
+        if r.line_source and (not lines or lines[-1] != r.description):
+            lines.append(r.description)
+    assert len(printed) == len(documents)
+    for invoice_id, lines in documents.items():
+        assert [d for k, d in enumerate(lines) if not k or d != lines[k - 1]] == printed[invoice_id]
