@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schema as S
+from salesflow.sources import files
 
 
 class SchemaMismatch(ValueError):
@@ -38,17 +38,6 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
 _MATCHED: dict[tuple[str, str], tuple[int, ...]] = {}
 
 
-def _file_state(spark: SparkSession, path: str) -> tuple[int, ...] | None:
-    """When a table's folder or file was last changed, its size and number of files."""
-    try:
-        place = spark._jvm.org.apache.hadoop.fs.Path(path)
-        files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-        content = files.getContentSummary(place)
-        return files.getFileStatus(place).getModificationTime(), content.getLength(), content.getFileCount()
-    except Py4JJavaError:
-        return None
-
-
 class Tables:
     """Lazy, schema-checked DataFrames of one company's extracts.
 
@@ -112,7 +101,7 @@ class Tables:
         for path in self.locations(name):
             try:
                 # Footers are read again only if the files changed since they matched.
-                state = _file_state(self.spark, path) if self.check else None
+                state = files.state(self.spark, path) if self.check else None
                 if self.check and (state is None or _MATCHED.get((name, path)) != state):
                     df = check_schema(name, self.spark.read.parquet(path))
                     if state is not None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators.lots import DELIVERY_DOC, INVOICE_DOC, STOCK_MOVED
+from salesflow.sources import files
 from salesflow.sources.tables import Tables
 from salesflow.streaming.common import read_sink, run_to_end, use_rocksdb_state
 
@@ -32,17 +33,27 @@ def daily_totals(logs: DataFrame) -> DataFrame:
     )
 
 
-def upsert(totals: DataFrame, table: str) -> None:
-    """Replace the stored rows of the given products and days, and keep all others."""
-    spark = totals.sparkSession
-    totals = totals.select("item_code", "issued_qty", "transactions", "day").persist(StorageLevel.DISK_ONLY)
-    same = F.col("old.item_code").eqNullSafe(F.col("new.item_code")) & F.col("old.day").eqNullSafe(F.col("new.day"))
-    days = totals.select(F.col("day").alias("touched")).distinct()
-    old = read(spark, table).join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
-    kept = old.alias("old").join(totals.alias("new"), same, "left_anti").select(*totals.columns)
-    (kept.unionByName(totals).repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
-    totals.unpersist()
+def upsert(totals: DataFrame, table: str, batch_id: int) -> None:
+    """Replace the stored rows of the given products and days, and keep all others.
+
+    The touched days are first written in full to a place of their own and only then
+    replaced. If a run stops in between, the replayed batch finds them there.
+    """
+    spark, ready = totals.sparkSession, f"{table}_ready/{batch_id}"
+    columns = ("item_code", "issued_qty", "transactions", "day")
+    found = files.exists(spark, f"{ready}/_SUCCESS")
+    if not found:
+        totals = totals.select(*columns).persist(StorageLevel.DISK_ONLY)
+        same = F.col("old.item_code").eqNullSafe(F.col("new.item_code")) & F.col("old.day").eqNullSafe(F.col("new.day"))
+        days = totals.select(F.col("day").alias("touched")).distinct()
+        old = read(spark, table).join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+        kept = old.alias("old").join(totals.alias("new"), same, "left_anti").select(*columns)
+        kept.unionByName(totals).write.mode("overwrite").parquet(ready)
+        totals.unpersist()
+    (spark.read.schema(DAILY_DDL).parquet(ready).select(*columns).repartition("day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    if not found:
+        files.remove(spark, ready)
 
 
 def start(logs: DataFrame, table: str, checkpoint: str, *, available_now: bool = True,
@@ -50,7 +61,7 @@ def start(logs: DataFrame, table: str, checkpoint: str, *, available_now: bool =
     use_rocksdb_state(logs.sparkSession)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table)
+        upsert(batch, table, batch_id)
 
     writer = (daily_totals(logs).writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
