@@ -471,6 +471,28 @@ def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
     return lots.month_end_stock(_tables(spark, root), report_as_of(spark))
 
 
+def lot_mass_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per lot: produced, shipped, otherwise moved, on hand and missing quantity."""
+    return lots.lot_mass_balance(_tables(spark, root))
+
+
+def delivery_service_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: due order lines, those delivered in full, and those also on time."""
+    return orders.delivery_service_level(_tables(spark, root), report_as_of(spark))
+
+
+def fefo_violations_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """FEFO violations counted per product, warehouse and day."""
+    return fefo.fefo_violations_by_day(_tables(spark, root))
+
+
+def trace_by_lot(spark: SparkSession, root: str) -> DataFrame:
+    """The sales trace of the lots in ``salesflow.recall_lots``, of all lots if that is not set."""
+    tables = _tables(spark, root)
+    wanted = recall_list(spark, tables) if spark.conf.get("salesflow.recall_lots", None) else None
+    return trace.trace_by_lot(tables, wanted, report_as_of(spark), _months(spark))
+
+
 # Streams ----------------------------------------------------------------------------------------
 
 def _stream_location(spark: SparkSession, name: str, root: str) -> str:

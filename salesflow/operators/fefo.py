@@ -141,3 +141,9 @@ def fefo_violations(tables: Tables) -> DataFrame:
              F.min("log_date").alias("log_date"), F.min("expiry_date").alias("expiry_date"),
              F.max("older").cast("bigint").alias("older_lots"))
     )
+
+
+def fefo_violations_by_day(tables: Tables) -> DataFrame:
+    """Number of FEFO violations per product, warehouse and day of shipping."""
+    return fefo_violations(tables).groupBy("item_code", "warehouse_code", F.to_date("log_date").alias("day")).agg(
+        F.count("*").alias("violations"))

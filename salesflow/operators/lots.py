@@ -16,6 +16,7 @@ from salesflow.sources.tables import Tables
 # Stock log document types and effects.
 DELIVERY_DOC = 15
 INVOICE_DOC = 13
+RECEIPT_DOC = 59
 STOCK_MOVED = 1
 
 
@@ -287,6 +288,28 @@ def lot_stock_balance(tables: Tables) -> DataFrame:
              (F.col("received_qty") - F.col("issued_qty")).cast("decimal(38,6)").alias("net_qty"))
 
 
+def lot_mass_balance(tables: Tables) -> DataFrame:
+    """Account for everything produced of each lot: shipped, otherwise moved, on hand, missing.
+
+    Shipments are the stock-moving logs of deliveries and invoices, returns taken off. Whatever
+    the movements leave beyond the stock that the lot's warehouses list is ``missing_qty``, which
+    is negative if more is found than was made. Identical repeated lot lines count once.
+    """
+    logs = tables.stock_log.where(F.col("stock_effect") == STOCK_MOVED).select(F.col("log_id").alias("moved_log_id"), "apply_type")
+    moves = logs.join(tables.stock_log_line.distinct(), F.col("moved_log_id") == F.col("log_id"), "inner")
+    q, kind, none = F.col("quantity"), F.col("apply_type"), F.lit(0).cast(SUM)
+    shipped = kind.isin(DELIVERY_DOC, INVOICE_DOC)
+    per_lot = moves.groupBy(F.col("lot_id").alias("moved_lot_id")).agg(
+        total(F.when(kind == RECEIPT_DOC, q)).alias("produced"), (-total(F.when(shipped, q))).alias("shipped"),
+        total(F.when(~shipped & (kind != RECEIPT_DOC), q)).alias("other"))
+    on_hand = F.aggregate(F.coalesce("warehouses", F.array()), none, lambda sum_, w: (sum_ + F.coalesce(w.on_hand, none)).cast(SUM))
+    sums = [F.coalesce(c, none).cast(SUM).alias(f"{c}_qty") for c in ("produced", "shipped", "other")]
+    missing = F.col("produced_qty") - F.col("shipped_qty") + F.col("other_qty") - F.col("on_hand_qty")
+    return tables.lot.select("lot_id", "item_code", "lot_number", on_hand.alias("on_hand_qty")).join(
+        per_lot, F.col("lot_id") == F.col("moved_lot_id"), "left"
+    ).select("lot_id", "item_code", "lot_number", *sums, "on_hand_qty").withColumn("missing_qty", missing.cast(SUM))
+
+
 def month_end_stock(tables: Tables, as_of: dt.datetime | str | Column | None = None) -> DataFrame:
     """Stock of every product and warehouse at the end of each month that is over at ``as_of``.
 

@@ -345,6 +345,37 @@ def split_deliveries(tables: Tables) -> DataFrame:
     )
 
 
+def delivery_service_level(tables: Tables, as_of=None) -> DataFrame:
+    """Per customer and month, the share of due order lines delivered in full and on time.
+
+    A line is due once its ship date has passed. Deliveries link by order and line number, live
+    ones only; those dated up to the ship date's day are on time. A line's deliveries are summed
+    per day and listed beside it, so a line is never multiplied by them.
+    """
+    when = as_of if isinstance(as_of, Column) else as_of_column(as_of)
+    live = tables.delivery.where(F.col("canceled") != "Y").select(F.col("delivery_id").alias("h_id"), F.to_date("doc_date").alias("day"))
+    per_day = (
+        tables.delivery_line.where(F.col("base_doc_id").isNotNull() & F.col("base_line").isNotNull()).distinct()
+        .join(live, F.col("delivery_id") == F.col("h_id"), "inner")
+        .groupBy("base_doc_id", "base_line", "day").agg(total("quantity").alias("qty"))
+    )
+    delivered = per_day.groupBy("base_doc_id", "base_line").agg(
+        total("qty").alias("delivered_qty"), F.collect_list(F.struct("day", "qty")).alias("days"))
+    orders = tables.sales_order.where(F.col("canceled") != "Y").select(F.col("order_id").alias("o_id"), "customer_code")
+    lines = tables.sales_order_line.where(~F.col("item_code").isin(*EXCLUDED_ORDER_ITEMS) & (F.col("ship_date") < when)).select(
+        "order_id", "line_num", "quantity", "ship_date").join(orders, F.col("order_id") == F.col("o_id"), "inner")
+    none = F.lit(0).cast("decimal(38,6)")
+    in_time = F.filter("days", lambda d: d.day <= F.to_date("ship_date"))
+    on_time_qty = F.aggregate(F.coalesce(in_time, F.array()), none, lambda sum_, d: (sum_ + d.qty).cast("decimal(38,6)"))
+    return lines.join(
+        delivered, (F.col("order_id") == F.col("base_doc_id")) & (F.col("line_num") == F.col("base_line")), "left"
+    ).groupBy("customer_code", F.trunc("ship_date", "month").alias("month")).agg(
+        F.count("*").alias("due_lines"),
+        F.count_if(F.coalesce("delivered_qty", none) >= F.col("quantity")).alias("full_lines"),
+        F.count_if(on_time_qty >= F.col("quantity")).alias("on_time_full_lines"),
+    ).withColumn("service_level", F.col("on_time_full_lines") / F.col("due_lines"))
+
+
 def order_cycle_times(tables: Tables) -> DataFrame:
     """Days from order to first delivery and to first invoice, per delivered order."""
     order_deliveries_ = tables.delivery_line.where(F.col("base_doc_id").isNotNull()).select(

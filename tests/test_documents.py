@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesflow import jobs
@@ -13,8 +14,10 @@ from salesflow.functions import spread_join
 from salesflow.operators.invoices import text_positions
 from salesflow.operators.lots import month_end_stock
 from salesflow.operators.orders import order_invoice_links
+from salesflow.plans import trace
 from salesflow.plans.billing import billing_print_order
 from salesflow.plans.documents import invoice_documents
+from salesflow.sources.tables import Tables
 from tests.builders import make_tables
 from tests.support import data_dir
 
@@ -123,3 +126,24 @@ def test_months_without_movements_and_late_entries(spark):
     day = dt.date
     assert got == {(day(2026, 1, 1), 20, 0), (day(2026, 2, 1), 20, 20), (day(2026, 3, 1), 20, 20), (day(2026, 4, 1), -5, -5), (day(2026, 5, 1), -5, -5)}
     assert month_end_stock(tables, "2026-07-01 00:00:00").where("month = '2026-06-01'").count() == 2
+
+
+def test_trace_by_lot_gives_the_traces_rows_of_those_lots(spark):
+    root = data_dir("sf0.001")
+    tables = Tables(spark, root)
+    as_of = jobs.report_as_of(spark)
+    whole = [tuple(map(str, r)) for r in trace.trace_rows(tables, as_of).where("lot_number IS NOT NULL").collect()]
+    assert sorted(whole) == sorted(tuple(map(str, r)) for r in trace.trace_by_lot(tables, None, as_of).collect())
+    number = trace.TRACE_COLUMNS.index("lot_number")
+    some = sorted({r[number] for r in whole})[::7]
+    pairs = [tuple(r) for r in tables.lot.where(F.col("lot_number").isin(some)).select("item_code", "lot_number").collect()]
+    got = trace.trace_by_lot(tables, pairs + pairs[:3], as_of).collect()
+    assert sorted(tuple(map(str, r)) for r in got) == sorted(r for r in whole if r[number] in some)
+    assert trace.trace_by_lot(tables, [], as_of).count() == 0
+    with pytest.raises(ValueError):
+        trace.trace_by_lot(tables, [("P1", None)], as_of)
+
+
+def test_violations_by_day_add_up(spark):
+    root = data_dir("sf0.001")
+    assert jobs.fefo_violations_by_day(spark, root).agg(F.sum("violations")).first()[0] == jobs.fefo_violations(spark, root).count()

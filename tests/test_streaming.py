@@ -3,6 +3,9 @@ with exactly the batch result, nothing lost and nothing repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import os
 
 import pyarrow.parquet as pq
@@ -99,3 +102,15 @@ def test_quarantine_routes_each_log_once(spark, landing):
     assert not diff_rows(late, spark_rows(checks.late_stock_logs(static, 7)))
     total = late_log_quarantine.read_clean(spark, clean).count() + len(late)
     assert total == static.stock_log.count()
+
+
+def test_a_stopped_replacement_of_days_is_finished_by_the_replayed_batch(spark, scratch):
+    table, columns = f"{scratch}/daily", "item_code string, issued_qty decimal(38,6), transactions long, day date"
+    day = dt.date(2026, 1, 5)
+    daily_item_issues.upsert(spark.createDataFrame([("A", Decimal(1), 1, day), ("B", Decimal(2), 1, day)], columns), table, 0)
+    # As if batch 1 had written the new rows of the day and stopped after the old ones went.
+    ready = spark.createDataFrame([("A", Decimal(1), 1, day), ("B", Decimal(9), 3, day)], columns)
+    ready.write.parquet(f"{table}_ready/1")
+    ready.where("item_code = 'B'").write.mode("overwrite").partitionBy("day").parquet(table)
+    daily_item_issues.upsert(ready.where("item_code = 'B'"), table, 1)
+    assert {(r.item_code, int(r.issued_qty)) for r in daily_item_issues.read(spark, table).collect()} == {("A", 1), ("B", 9)}
