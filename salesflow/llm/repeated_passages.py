@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.storage import map_batches, staged
+from salesflow.llm.storage import map_batches, placed, release_memory, staged
 from salesflow.llm.words import mixed, slices, utf8, whole_groups, window_hashes, word_hashes
 
 PREFIX = 10  # words of the shortest prefix that suffixes are split by
@@ -60,19 +60,20 @@ def _suffix_tree(suffixes: np.ndarray, before: np.ndarray, room_before: np.ndarr
 
 
 def _find_anchors(texts: DataFrame, passage: int) -> DataFrame:
-    """``row, id_hash, text_hash, n_words`` with each text's anchors and their prefixes."""
+    """``row, spot, id_hash, text_hash, n_words`` with each text's anchors and their prefixes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches):
             words = [text.split() for text in utf8(batch, "text")]
             prefixes = [window_hashes(word_hashes(w), PREFIX) for w in words]
             at = [_anchors(p, passage) for p in prefixes]
             yield pa.record_batch([
-                *(batch.column(c) for c in ("row", "id_hash", "text_hash")), pa.array([len(w) for w in words], pa.int64()),
+                *(batch.column(c) for c in ("row", "spot", "id_hash", "text_hash")), pa.array([len(w) for w in words], pa.int64()),
                 pa.array(at, pa.list_(pa.int64())), pa.array([p[a].view(np.int64) for p, a in zip(prefixes, at)], pa.list_(pa.int64()))],
-                names=["row", "id_hash", "text_hash", "n_words", "at", "prefix"])
+                names=["row", "spot", "id_hash", "text_hash", "n_words", "at", "prefix"])
 
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), "id_hash", "text_hash", "text")
-    schema = "row long, id_hash long, text_hash long, n_words long, at array<long>, prefix array<long>"
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "spot", "id_hash", "text_hash", "text")
+    schema = "row long, spot long, id_hash long, text_hash long, n_words long, at array<long>, prefix array<long>"
     return map_batches(rows, find, schema)
 
 
@@ -81,6 +82,7 @@ def _repeats_in_groups(texts: DataFrame, passage: int) -> DataFrame:
     back = passage - PREFIX
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches, 64):
             anchors = [np.array(a, np.int64) for a in batch.column("anchors").to_pylist()]
             around, prefix, after = [], [], []
@@ -95,6 +97,7 @@ def _repeats_in_groups(texts: DataFrame, passage: int) -> DataFrame:
                 "row": rows, "at": np.concatenate(anchors), "after": np.concatenate(after), "prefix": np.concatenate(prefix), "words": pa.array(around, pa.binary())})
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for table in whole_groups(batches, ["prefix"]):
             words = np.frombuffer(b"".join(table.column("words").to_pylist()), "<u4").reshape(-1, back + passage)
             rows, at, after = (table.column(c).to_numpy() for c in ("row", "at", "after"))
@@ -112,6 +115,7 @@ def _repeats_by_count(texts: DataFrame, passage: int) -> DataFrame:
     """``row, start`` of repeated passages over the ``anchors`` of each text, by counting
     equal passages; no task holds all passages of a prefix."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches, 64):
             for row, text, anchors in zip(batch.column("row").to_pylist(), utf8(batch, "text"), batch.column("anchors").to_pylist()):
                 whole = window_hashes(word_hashes(text.split()), passage).view(np.int64)
@@ -135,9 +139,10 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
     """
     kept = dict.fromkeys(("doc_id", *columns))
     texts = docs.select(*kept, F.coalesce("text", F.lit("")).alias("text"))
-    # A row is found again by its id and text; plain hashes let joins and the removal of
-    # repeated rows share one shuffle of the texts.
+    # A row is found again by its id and text. Texts are shuffled once, to where the hash of
+    # both puts them; whatever is found out about them later comes to them there.
     texts = texts.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
+    texts = placed(texts.withColumn("spot", F.xxhash64("id_hash", "text_hash")), "spot", "texts", compression="zstd")
     anchors = staged(_find_anchors(texts, passage), "anchors")
     # Of equal texts, one is looked into for the others; all of them repeat end to end.
     copies = anchors.where(F.size("at") > 0).groupBy("text_hash", "n_words").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
@@ -146,11 +151,18 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
     shared = single.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     repeated = staged(single.join(shared, "prefix").select("row", "at", (F.col("n") > group_size).alias("crowded")), "repeated-prefixes")
 
-    same = ["id_hash", "text_hash"]
+    same = ["spot", "id_hash", "text_hash"]
+
+    def of_texts(rows: DataFrame, how: str) -> DataFrame:
+        """``texts`` joined with ``rows`` of the same id and text. Only ``spot`` is a join key, so
+        that the texts can stay; the hashes behind it are compared with it."""
+        rows = rows.select([F.col(c).alias(f"r_{c}") if c in same else F.col(c) for c in rows.columns])
+        equal = [F.col(c).bitwiseXOR(F.col(f"r_{c}")) == 0 for c in same[1:]]
+        return texts.join(rows, [F.col("spot") == F.col("r_spot"), *equal], how).drop(*(f"r_{c}" for c in same))
 
     def looked_into(crowded: bool) -> DataFrame:
         wanted = repeated.where(F.col("crowded") == crowded).groupBy("row").agg(F.collect_list("at").alias("anchors")).join(anchors.select("row", *same), "row")
-        return texts.select(*same, "text").join(wanted, same).dropDuplicates(same).select("row", "text", "anchors")
+        return of_texts(wanted, "inner").dropDuplicates(same).select("row", "text", "anchors")
 
     found = _repeats_in_groups(looked_into(False), passage)
     if not repeated.where("crowded").isEmpty():
@@ -161,6 +173,7 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
     repeats = staged(repeats.dropDuplicates(same).select(*same, "starts", "whole"), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches):
             out, n_words, n_removed = [], [], []
             for text, starts, whole in zip(utf8(batch, "text"), batch.column("starts").to_pylist(), batch.column("whole").to_pylist()):
@@ -184,4 +197,4 @@ def without_repeats(docs: DataFrame, *columns: str, passage: int = 50, group_siz
                 names=[*kept, "text", "n_words", "n_removed"])
 
     schema = ", ".join(f"`{c}` {dict(docs.dtypes)[c]}" for c in kept)
-    return map_batches(texts.join(repeats, same, "left").select(*kept, "text", "starts", "whole"), remove, f"{schema}, text string, n_words long, n_removed long")
+    return map_batches(of_texts(repeats, "left").select(*kept, "text", "starts", "whole"), remove, f"{schema}, text string, n_words long, n_removed long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -28,17 +29,30 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def placed(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Like ``staged``, in buckets by ``key``: joins on it leave these rows where they are."""
+def placed(df: DataFrame, key: str, name: str, **options: str) -> DataFrame:
+    """Like ``staged``, in buckets by ``key``: joins on it leave these rows where they are.
+    ``options`` are those of the Parquet writer."""
     spark = df.sparkSession
     buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"placed_{uuid.uuid4().hex}"
     path = fresh_location(spark, f"llm/{name}")
-    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).options(path=path, **options).saveAsTable(table)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only its name; the files stay for ``rows``
     return rows
 
 
+def release_memory() -> None:
+    """Give back what this Python worker has freed but not returned.
+
+    Workers are used again by later tasks, also of other stages, and otherwise keep the
+    most that any of them ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` with batches of a few megabytes.
 
