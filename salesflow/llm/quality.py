@@ -17,13 +17,13 @@ from salesflow.llm.words import WORD, WORD_GAP
 SYMBOLS = "[#*$%&|<>]"
 
 
-def text_measures(docs: DataFrame, window: int = 5) -> DataFrame:
+def text_measures(docs: DataFrame, window: int = 5, *, packed_words: int = 1 << 17) -> DataFrame:
     """Counts over every whole text, with ``doc_id, lang, source``.
 
     ``n_words``; ``word_chars``, their characters; ``n_symbols``; ``n_lines`` with a word
     and ``n_dup_lines`` among them, equal to an earlier one; ``n_repeat_words``, the words
     within runs of ``window`` words that occur more than once in the text. A null text has
-    none of these.
+    none of these. Texts of more than ``packed_words`` words are counted alike, only slower.
     """
     text = F.coalesce("text", F.lit(""))
     base = docs.select("doc_id", "lang", "source", text.alias("text"), F.filter(F.split(text, WORD_GAP), lambda w: w != "").alias("words"))
@@ -37,20 +37,33 @@ def text_measures(docs: DataFrame, window: int = 5) -> DataFrame:
         F.expr("shiftleft(1L, length(bin(size(words)))) - 1").alias("places"),
     )
 
+    def run_from(i: Column) -> Column:
+        return F.xxhash64(*[F.get("hashes", i + k) for k in range(window)])
+
     # Each window becomes one long: its hash with the low bits replaced by its position.
     # Sorted, equal windows are neighbours, and no window is held against all others.
     def packed(i: Column) -> Column:
-        run = F.xxhash64(*[F.get("hashes", i + k) for k in range(window)])
-        return run.bitwiseAND(F.bitwise_not("places")).bitwiseOR(i.cast("long"))
+        return run_from(i).bitwiseAND(F.bitwise_not("places")).bitwiseOR(i.cast("long"))
 
+    # The positions in a long text would leave too little of the hash, so they stand beside it.
     starts = F.when(F.size("hashes") >= window, F.sequence(F.lit(0), F.size("hashes") - window)).otherwise(F.array().cast("array<int>"))
-    sorted_runs = counted.withColumn("runs", F.sort_array(F.transform(starts, packed)))
+    is_long = F.size("hashes") > packed_words
+    sorted_runs = counted.withColumns({
+        "runs": F.when(~is_long, F.sort_array(F.transform(starts, packed))),
+        "long_runs": F.when(is_long, F.sort_array(F.transform(starts, lambda i: F.struct(run_from(i).alias("run"), i.cast("long").alias("place"))))),
+    })
 
     def repeated(run: Column, i: Column) -> Column:
         same = [F.coalesce(F.get("runs", i + step).bitwiseXOR(run).bitwiseAND(F.bitwise_not("places")) == 0, F.lit(False)) for step in (-1, 1)]
         return same[0] | same[1]
 
-    found = sorted_runs.withColumn("at", F.sort_array(F.transform(F.filter("runs", repeated), lambda run: run.bitwiseAND(F.col("places")))))
+    def repeated_in_long(run: Column, i: Column) -> Column:
+        same = [F.coalesce(F.get("long_runs", i + step)["run"] == run["run"], F.lit(False)) for step in (-1, 1)]
+        return same[0] | same[1]
+
+    at = F.when(is_long, F.transform(F.filter("long_runs", repeated_in_long), lambda run: run["place"])).otherwise(
+        F.transform(F.filter("runs", repeated), lambda run: run.bitwiseAND(F.col("places"))))
+    found = sorted_runs.withColumn("at", F.sort_array(at))
     # Overlapping windows share words: each adds those up to the next one's start.
     covered = F.transform("at", lambda p, i: F.least(F.lit(window).cast("long"), F.coalesce(F.get("at", i + 1) - p, F.lit(window).cast("long"))))
     return found.select(

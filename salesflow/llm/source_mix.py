@@ -78,13 +78,13 @@ def mix(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget: float
 
     A source whose target exceeds its size is served again, so a document appears up to
     ``repeats`` times. The last document of each source is cut where the target is
-    reached. Documents without words are left out.
+    reached. Documents without words are left out, and so are sources that hold no others.
     """
     sized = docs.select("doc_id", "text", "lang", "source", text_size().alias("size"))
     targets = source_targets(sized.select("source", "size"), weights, budget, repeats)
     plan = plan_mix(sized, targets, rows=docs.count(), seed=seed)
     served = plan.withColumn("serving", F.explode(F.array(*[
-        F.struct(taken(k).alias("taken"), ((F.col("before") + F.col("size") + F.col("source_size") * k) / F.col("target")).alias("finish"))
+        F.struct(taken(k).alias("taken"), F.try_divide(F.col("before") + F.col("size") + F.col("source_size") * k, "target").alias("finish"))
         for k in range(repeats)]))).select("*", "serving.*").where("taken > 0")
     words = F.filter(F.split("text", WORD_GAP), lambda w: w != "")
     cut = F.when(F.col("taken") == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, F.col("taken").cast("int")), " "))

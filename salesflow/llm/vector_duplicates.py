@@ -53,13 +53,16 @@ class CodeTables:
         return signs @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
-def learn_tables(sample: np.ndarray, vectors: int, similarity: float, *, recall: float = 0.97, bucket: int = 24) -> CodeTables:
+def learn_tables(sample: np.ndarray, vectors: int, similarity: float, *, recall: float = 0.97, bucket: int = 24, together: int = 1000) -> CodeTables:
     """Tables for ``vectors`` vectors like those of ``sample`` (unit length).
 
     Keys are long enough that about ``bucket`` vectors share one. Tables are added until
     they hold together the share ``recall`` of pairs made to be just ``similarity`` alike,
-    the hardest that count; closer pairs are found more often.
+    the hardest that count; closer pairs are found more often. Few vectors need no codes:
+    up to ``together`` of them share one bucket and are all compared.
     """
+    if vectors <= together:
+        return CodeTables(np.zeros(sample.shape[1]), np.zeros((sample.shape[1], 1)), 1)
     draw = np.random.default_rng(11)
     centre, size = sample.mean(axis=0), sample.shape[1]
     noise = draw.normal(size=(min(len(sample), 4000), size))
