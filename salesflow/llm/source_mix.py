@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.running import with_running_total
+from salesflow.llm.storage import staged
 from salesflow.llm.words import WORD, WORD_GAP
 
 
@@ -81,7 +82,9 @@ def mix(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget: float
     reached. Documents without words are left out, and so are sources that hold no others.
     """
     sized = docs.select("doc_id", "text", "lang", "source", text_size().alias("size"))
-    targets = source_targets(sized.select("source", "size"), weights, budget, repeats)
+    # Written down, the few targets have a known size, and the texts can stay where they are
+    # when they meet them.
+    targets = staged(source_targets(sized.select("source", "size"), weights, budget, repeats), "source-targets")
     plan = plan_mix(sized, targets, rows=docs.count(), seed=seed)
     served = plan.withColumn("serving", F.explode(F.array(*[
         F.struct(taken(k).alias("taken"), F.try_divide(F.col("before") + F.col("size") + F.col("source_size") * k, "target").alias("finish"))
