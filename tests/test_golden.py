@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from salesflow import schema as S
 from salesflow.operators import orders
 from salesflow.plans import billing, trace
 from tests.builders import dec, make_tables
@@ -180,6 +181,12 @@ def test_one_invoice_equals_filtering_the_full_dataset(golden):
     assert {r.invoice_subtotal for r in one} == {dec(33.02)}
 
 
-def test_print_order_puts_products_then_text_then_pallets(golden):
-    rows = billing.billing_print_order(golden).where("invoice_id = 21").collect()
-    assert [(r.item_code, r.product_order) for r in rows] == [("A", 0), ("A", 0), ("", 2), ("PAL", 3)]
+def test_print_order_puts_texts_where_they_were_placed(golden):
+    def printed(tables):
+        rows = billing.billing_print_order(tables).where("invoice_id = 21").collect()
+        return [(r.item_code, r.product_order) for r in rows], rows[0].line_num
+
+    unplaced, product_line = printed(golden)
+    assert unplaced == [("A", 0), ("A", 0), ("PAL", 3), ("", 2)]
+    place = golden.spark.createDataFrame([(21, 0, product_line)], S.TABLES["invoice_text_place"])
+    assert printed(golden.with_frames(invoice_text_place=place))[0] == [("A", 0), ("A", 0), ("", 2), ("PAL", 3)]
