@@ -9,6 +9,7 @@ parameters come from session settings so a scheduler can pin them:
 * ``salesflow.top_k`` - products per month in the revenue ranking (default 20);
 * ``salesflow.late_days`` - lag that marks a stock log late (default 2);
 * ``salesflow.min_days`` - shelf life that marks a shipment short-dated (default 30);
+* ``salesflow.rate_days`` - past days whose shipments set the expiry forecast's rate (default 90);
 * ``salesflow.stream.location`` - a stable folder for the streaming jobs' sinks and
   checkpoints, so a rerun resumes where the last one stopped (default: a fresh
   folder per run under the storage root);
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import as_of_column
-from salesflow.operators import checks, fefo, invoices, items, lookups, lots, orders, sales
-from salesflow.plans import billing, documents, trace
+from salesflow.operators import allocation, cases, checks, demand, fefo, invoices, items, lookups, lots, orders, recalls, sales
+from salesflow.plans import billing, completeness, documents, trace
 from salesflow.session import fresh_location, storage_root
 from salesflow.sources.tables import Tables
 from salesflow.sources.tables import invoice_headers as _invoice_headers
@@ -493,6 +494,42 @@ def trace_by_lot(spark: SparkSession, root: str) -> DataFrame:
     return trace.trace_by_lot(tables, wanted, report_as_of(spark), _months(spark))
 
 
+def document_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Every order, delivery and invoice with the case it belongs to."""
+    return cases.document_cases(_tables(spark, root))
+
+
+def trace_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sales trace follows each recent order line towards a lot."""
+    return completeness.trace_completeness(_tables(spark, root), report_as_of(spark), _months(spark))
+
+
+def invoice_lot_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each invoice line's quantity and amount spread over the lots shipped for it."""
+    return recalls.invoice_lot_amounts(_tables(spark, root))
+
+
+def recall_notices(spark: SparkSession, root: str) -> DataFrame:
+    """One notice per customer that received a lot of ``recall_list``."""
+    tables = _tables(spark, root)
+    return recalls.recall_notices(tables, recall_list(spark, tables))
+
+
+def stock_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """The lots that each open order line takes from, and what it will lack."""
+    return allocation.stock_allocation(_tables(spark, root), report_as_of(spark))
+
+
+def expiry_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each lot on hand will expire unsold at the rate of the last ``salesflow.rate_days``."""
+    return allocation.expiry_forecast(_tables(spark, root), report_as_of(spark), int(_conf(spark, "rate_days", "90")))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity of each product expected to be invoiced in the 28 days from the report date."""
+    return demand.demand_forecast(_tables(spark, root), report_as_of(spark))
+
+
 # Streams ----------------------------------------------------------------------------------------
 
 def _stream_location(spark: SparkSession, name: str, root: str) -> str:

@@ -250,6 +250,7 @@ def _fulfilment_parts(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
         total("quantity").alias("ordered_qty"),
         F.min("ship_date").alias("ship_date"),
         F.max("price").alias("price"),
+        F.min("warehouse_code").alias("warehouse_code"),
     )
     dl = tables.delivery_line.distinct().where(
         F.col("base_doc_id").isNotNull() & F.col("base_line").isNotNull()
@@ -273,12 +274,12 @@ def _fulfilment_parts(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return ordered, delivered, invoiced
 
 
-def order_fulfillment(tables: Tables, *, with_invoiced: bool = True) -> DataFrame:
+def order_fulfillment(tables: Tables, *more: str, with_invoiced: bool = True) -> DataFrame:
     """Ordered, delivered and invoiced quantity of every order line, line to line.
 
     Deliveries link by (order, line number); invoices by the delivery line they
     bill. Identical repeated rows count once and empty sums are 0, so nothing is
-    multiplied.
+    multiplied. ``more`` may name ``warehouse_code``, the order line's.
     """
     ordered, delivered, invoiced = _fulfilment_parts(tables)
     zero = F.lit(0).cast("decimal(38,6)")
@@ -294,15 +295,19 @@ def order_fulfillment(tables: Tables, *, with_invoiced: bool = True) -> DataFram
             invoiced, (F.col("order_id") == F.col("i_order_id")) & (F.col("line_num") == F.col("i_line_num")), "left"
         )
         cols.append(F.coalesce("invoiced_qty", zero).alias("invoiced_qty"))
-    cols += [F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"), "ship_date", "price"]
+    cols += [F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"), "ship_date", "price", *more]
     return out.select(*cols)
 
 
-def _open_lines(tables: Tables) -> DataFrame:
+def _open_lines(tables: Tables, *more: str) -> DataFrame:
     orders = tables.sales_order.where(
         (F.col("canceled") == "N") & (F.col("doc_status") == "O")
     ).select(F.col("order_id").alias("o_id"), "order_number", "customer_code")
-    lines = order_fulfillment(tables, with_invoiced=False).where(
+    # Only the open orders' lines and deliveries are summed, not the whole history.
+    of_open = tables.with_frames(
+        sales_order_line=tables.sales_order_line.join(orders, F.col("order_id") == F.col("o_id"), "left_semi"),
+        delivery_line=tables.delivery_line.join(orders, F.col("base_doc_id") == F.col("o_id"), "left_semi"))
+    lines = order_fulfillment(of_open, *more, with_invoiced=False).where(
         ~F.col("item_code").isin(*EXCLUDED_ORDER_ITEMS)
     ).withColumn("open_qty", (F.col("ordered_qty") - F.col("delivered_qty")).cast("decimal(38,6)")).where(
         F.col("open_qty") > 0
@@ -310,13 +315,13 @@ def _open_lines(tables: Tables) -> DataFrame:
     return orders.join(lines, F.col("o_id") == F.col("order_id"), "inner")
 
 
-def backorders(tables: Tables, as_of=None) -> DataFrame:
+def backorders(tables: Tables, as_of=None, *more: str) -> DataFrame:
     """Open order lines still waiting for stock, with the open quantity and whether the
-    earliest ship date has passed ``as_of``."""
+    earliest ship date has passed ``as_of``. ``more`` is as in :func:`order_fulfillment`."""
     when = as_of if isinstance(as_of, Column) else as_of_column(as_of)
-    return _open_lines(tables).select(
+    return _open_lines(tables, *more).select(
         "order_id", "order_number", "customer_code", "line_num", "item_code", "ship_date",
-        "open_qty", (F.col("ship_date") < when).alias("overdue"),
+        "open_qty", (F.col("ship_date") < when).alias("overdue"), *more,
     )
 
 
@@ -424,7 +429,8 @@ def uninvoiced_deliveries(tables: Tables, as_of=None) -> DataFrame:
 def cancelled_order_activity(tables: Tables) -> DataFrame:
     """Cancelled orders that were nevertheless delivered, with delivered and invoiced
     quantities (identical repeated rows counted once)."""
-    dl = tables.delivery_line.distinct().where(F.col("base_doc_id").isNotNull())
+    cancelled = tables.sales_order.where(F.col("canceled") == "Y").select(F.col("order_id").alias("c_order_id"))
+    dl = tables.delivery_line.join(cancelled, F.col("base_doc_id") == F.col("c_order_id"), "left_semi").distinct()
     delivered = dl.groupBy(F.col("base_doc_id").alias("d_order_id")).agg(total("quantity").alias("delivered_qty"))
     pairs = dl.select(F.col("base_doc_id").alias("p_order_id"), F.col("delivery_id").alias("p_delivery_id"),
                       F.col("line_num").alias("p_line")).distinct()
