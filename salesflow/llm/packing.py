@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,41 +96,71 @@ def _best_fit(counts: dict[int, int], lengths: list[int], room: int) -> tuple[in
     return tuple(chosen)
 
 
-def _complete(counts: dict[int, int], capacity: int, most: int, nodes: int) -> list[tuple[int, ...]] | None:
+def _fewest(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    For any ``small`` length, pieces that leave less room than it stand alone, other pieces
+    of over half a sequence never meet, and what the rest has beyond their room needs more.
+    """
+    pieces = [(length, n) for length, n in counts.items() if n]
+    most = -(-sum(length * n for length, n in pieces) // capacity)
+    for small in (length for length, _ in pieces if 2 * length <= capacity):
+        alone = sum(n for length, n in pieces if length > capacity - small)
+        halves = [(length, n) for length, n in pieces if capacity < 2 * length <= 2 * (capacity - small)]
+        rest = sum(length * n for length, n in pieces if small <= length and 2 * length <= capacity)
+        rest -= sum((capacity - length) * n for length, n in halves)
+        most = max(most, alone + sum(n for _, n in halves) + max(0, -(-rest // capacity)))
+    return max(most, sum(n for length, n in pieces if 2 * length > capacity))
+
+
+def _choices(left: dict[int, int], capacity: int, spare: int) -> Iterator[tuple[int, tuple[int, ...], int]]:
+    """Ways to go on with the longest piece: uses, filling and what they waste in all.
+
+    The least wasteful filling comes first, each as often as the pieces and ``spare`` allow;
+    then all come again with half as many uses, down to one.
+    """
+    lengths = sorted(length for length, n in left.items() if n)
+    longest = lengths[-1]
+    left[longest] -= 1
+    found = set(_fillings(left, [x for x in lengths if left[x]], capacity - longest, 200))
+    left[longest] += 1
+    options = []
+    for filling in sorted(((longest, *f) for f in found), key=lambda f: (-sum(f), f)):
+        waste = capacity - sum(filling)
+        uses = min(left[length] // filling.count(length) for length in set(filling))
+        options.append((min(uses, spare // waste) if waste else uses, filling, waste))
+    while any(uses for uses, _, _ in options):
+        yield from ((uses, filling, waste * uses) for uses, filling, waste in options if uses)
+        options = [(uses // 2, filling, waste) for uses, filling, waste in options]
+
+
+def _complete(counts: dict[int, int], capacity: int, most: int, nodes: int) -> list[tuple[int, tuple[int, ...]]] | None:
     """A packing of ``counts`` into at most ``most`` sequences, or None if none is found
-    within ``nodes`` fillings: depth first, with a branch cut as soon as its waste alone
-    exceeds what so many sequences can waste."""
-    counts = dict(counts)
-    spare = most * capacity - sum(length * n for length, n in counts.items())
-    packed: list[tuple[int, ...]] = []
-    budget = nodes
-
-    def search(spare: int) -> bool:
-        nonlocal budget
-        lengths = sorted(length for length, n in counts.items() if n)
-        if not lengths:
-            return True
-        longest = lengths[-1]
-        counts[longest] -= 1
-        room = capacity - longest
-        options = sorted(set(_fillings(counts, [x for x in lengths if counts[x]], room, 200)), key=lambda f: room - sum(f))
-        for filling in options:
-            waste = room - sum(filling)
-            if waste > spare or budget <= 0:
-                break
-            budget -= 1
+    within ``nodes`` choices: depth first over fillings and their uses, where a branch ends
+    as soon as it wastes more than so many sequences can."""
+    left = dict(counts)
+    spare = most * capacity - sum(length * n for length, n in left.items())
+    if spare < 0:
+        return None
+    taken: list[tuple[int, tuple[int, ...], int]] = []
+    open_choices: list[Iterator[tuple[int, tuple[int, ...], int]]] = []
+    while any(left.values()):
+        open_choices.append(_choices(left, capacity, spare))
+        while (choice := next(open_choices[-1], None)) is None or nodes <= 0:
+            open_choices.pop()
+            if not open_choices or nodes <= 0:
+                return None
+            uses, filling, waste = taken.pop()
+            spare += waste
             for length in filling:
-                counts[length] -= 1
-            packed.append((longest, *filling))
-            if search(spare - waste):
-                return True
-            packed.pop()
-            for length in filling:
-                counts[length] += 1
-        counts[longest] += 1
-        return False
-
-    return packed if spare >= 0 and search(spare) else None
+                left[length] += uses
+        nodes -= 1
+        uses, filling, waste = choice
+        taken.append(choice)
+        spare -= waste
+        for length in filling:
+            left[length] -= uses
+    return [(uses, filling) for uses, filling, _ in taken]
 
 
 def fill_sequences(counts: dict[int, int], capacity: int, *, nodes: int = 500, last: int = 40) -> list[tuple[int, tuple[int, ...]]]:
@@ -137,8 +168,9 @@ def fill_sequences(counts: dict[int, int], capacity: int, *, nodes: int = 500, l
 
     ``counts`` has the number of pieces of each length. The longest piece is completed
     by the undominated filling that wastes least, starting from the best-fit one; the
-    filling is used as often as the pieces last. If the result takes more sequences than
-    the tokens need, its ``last`` sequences are packed anew by branch and bound.
+    filling is used as often as the pieces last. If that takes more sequences than the lengths
+    need, the ``last`` of them are packed anew by branch and bound, and if this is not enough,
+    all pieces are, with a few thousand choices at most.
     """
     left = {length: n for length, n in counts.items() if n}
     lengths = sorted(left)
@@ -161,25 +193,30 @@ def fill_sequences(counts: dict[int, int], capacity: int, *, nodes: int = 500, l
             left[length] -= times
         runs.append((times, filling))
         lengths = [length for length in lengths if left[length]]
-    sequences = sum(times for times, _ in runs)
-    fewest = -(-sum(length * n for length, n in counts.items()) // capacity)
+    sequences, fewest = sum(times for times, _ in runs), _fewest(counts, capacity)
     if sequences > fewest:
-        tail: list[tuple[int, ...]] = []
-        while runs and len(tail) < last:
-            times, filling = runs.pop()
-            moved = min(times, last - len(tail))
-            tail += [filling] * moved
-            if times > moved:
-                runs.append((times - moved, filling))
-        pieces: dict[int, int] = {}
-        for length in (x for filling in tail for x in filling):
-            pieces[length] = pieces.get(length, 0) + 1
-        least = max(-(-sum(length * n for length, n in pieces.items()) // capacity), 1)
-        for most in range(least, len(tail)):
-            if better := _complete(pieces, capacity, most, nodes=2000):
-                tail = better
-                break
-        runs += [(1, filling) for filling in tail]
+        runs = _repacked_end(runs, capacity, last)
+        sequences = sum(times for times, _ in runs)
+    for most in range(fewest, min(sequences, fewest + 3)):
+        if better := _complete(counts, capacity, most, nodes=3000):
+            return better
+    return runs
+
+
+def _repacked_end(runs: list[tuple[int, tuple[int, ...]]], capacity: int, last: int) -> list[tuple[int, tuple[int, ...]]]:
+    """``runs`` with the ``last`` sequences packed into fewer ones, if a way is found."""
+    kept, pieces, moved = list(runs), Counter(), 0
+    while kept and moved < last:
+        times, filling = kept.pop()
+        uses = min(times, last - moved)
+        moved += uses
+        for length in filling:
+            pieces[length] += uses
+        if times > uses:
+            kept.append((times - uses, filling))
+    for most in range(_fewest(pieces, capacity), moved):
+        if better := _complete(pieces, capacity, most, nodes=2000):
+            return kept + better
     return runs
 
 

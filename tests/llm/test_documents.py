@@ -138,6 +138,9 @@ def test_branch_and_bound_beats_best_fit():
     # Best fit takes 7 + 3 first and then needs a third sequence.
     counts = {7: 1, 5: 2, 3: 1}
     assert sum(n for n, _ in packing.fill_sequences(counts, 10)) == 2
+    # The longest pieces must leave their nearest fit to others, a thousand times over.
+    counts = {1280: 1000, 768: 2000, 512: 1000, 400: 1000, 368: 1000}
+    assert sum(n for n, _ in packing.fill_sequences(counts, 2048)) == 2000
     draw = random.Random(3)
     for _ in range(30):
         cuts = [sorted(draw.sample(range(1, 100), 3)) for _ in range(8)]  # eight full sequences
