@@ -21,8 +21,8 @@ class TokenIds:
     """Encodes texts without adding special tokens.
 
     With a byte-level BPE vocabulary, each distinct chunk of white space and word is
-    encoded once and remembered, up to ``memo_size`` chunks at a time. Any other
-    vocabulary encodes whole texts.
+    encoded once and remembered, up to ``memo_size`` chunks at a time; those not met for
+    long are forgotten first. Any other vocabulary encodes whole texts.
     """
 
     def __init__(self, tokenizer_file: str, memo_size: int = 600_000):
@@ -42,19 +42,45 @@ class TokenIds:
         )
         self.added = added
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.memo_size = memo_size
+        if self.chunked:  # such a vocabulary spells every byte as one character
+            self.token_bytes = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, np.int64)
+            for token, k in self.tokenizer.get_vocab().items():
+                self.token_bytes[k] = len(token)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encodes new chunks in one call, parted by an added token."""
+        """Encodes new chunks, all words behind white space as one text."""
         odd = [c for c in chunks if any(a in c for a in self.added)]
         if odd:
             self.memo.update(zip(odd, self._whole(odd)))
             chunks = list(set(chunks).difference(odd))
-        if not chunks:
-            return
+        words = [c for c in chunks if c[0] in " \n" and not c[-1].isspace()]
+        if self._learn_words(words):
+            chunks = list(set(chunks).difference(words))
+        if chunks:
+            self._learn_parted(chunks)
+
+    def _learn_words(self, words: list[str]) -> bool:
+        """Encodes words as they would follow each other in a text; their bytes tell whose
+        tokens are whose. False if the tokens don't spell the words exactly."""
+        if not words:
+            return True
+        raw = self._whole(["".join(words)])[0]
+        spelled = np.cumsum(self.token_bytes[np.frombuffer(raw, "<u4")])
+        wanted = np.cumsum([len(w.encode()) for w in words])
+        ends = np.searchsorted(spelled, wanted)
+        if len(spelled) == 0 or spelled[-1] != wanted[-1] or not np.array_equal(spelled[ends], wanted):
+            return False
+        ends = ((ends + 1) * 4).tolist()
+        self.memo.update(zip(words, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        return True
+
+    def _learn_parted(self, chunks: list[str]) -> None:
+        """Encodes any chunks in one call, parted by an added token."""
         mark = self.added[0]
         ids = np.frombuffer(self._whole([mark.join(chunks)])[0], "<u4")
         cuts = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
@@ -68,10 +94,12 @@ class TokenIds:
             return self._whole(texts)
         parts = [_CHUNK.findall(t) for t in texts]
         new = set(filterfalse(self.memo.__contains__, chain.from_iterable(parts)))
-        if len(self.memo) + len(new) > self.memo_size:
-            self.memo.clear()
+        if len(self.memo) + len(new) > self.memo_size // 2:
+            self.older, self.memo = self.memo, {}
             new = set(chain.from_iterable(parts))
-        self._learn(list(new))
+        known = new & self.older.keys()
+        self.memo.update(zip(known, map(self.older.__getitem__, known)))
+        self._learn(list(new - known))
         return [b"".join(map(self.memo.__getitem__, p)) for p in parts]
 
 
