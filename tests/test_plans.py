@@ -52,3 +52,8 @@ def test_trace_reads_only_the_columns_it_needs(spark):
 def test_sorted_trace_sorts_once(spark):
     plan = _plan(jobs.sales_trace(spark, data_dir("sf0.001")))
     assert plan.count("Sort [order_status") == 1
+
+
+def test_nothing_is_shuffled_after_closed_orders_met_their_invoices(spark):
+    above, met, _ = _plan(jobs.trace_closed(spark, data_dir("sf0.001"))).partition("Generate explode(filter(billed")
+    assert met and "Exchange" not in above
