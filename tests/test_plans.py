@@ -57,3 +57,9 @@ def test_sorted_trace_sorts_once(spark):
 def test_nothing_is_shuffled_after_closed_orders_met_their_invoices(spark):
     above, met, _ = _plan(jobs.trace_closed(spark, data_dir("sf0.001"))).partition("Generate explode(filter(billed")
     assert met and "Exchange" not in above
+
+
+def test_billing_looks_up_products_last(spark):
+    plan = _plan(jobs.billing_report(spark, data_dir("sf0.001")))
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "cat_item_code" in last_join
