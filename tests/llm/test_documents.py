@@ -217,6 +217,18 @@ def test_text_scores(docs, empty):
     assert suffix_model.score_texts(empty, trained).count() == 0
 
 
+def test_text_scores_know_earlier_words(spark):
+    """Made-up texts whose last word depends on the first of three alike words before it."""
+    draw = random.Random(3)
+    first = {"northern": "ice", "southern": "sun"}
+    rows = [(k, " ".join(f"{w} light over {first[w]}" for w in draw.choices(list(first), k=20))) for k in range(60)]
+    rows += [(1000, "northern light over ice"), (1001, "northern light over sun"), (1002, "light over ice"), (1003, "light over sun")]
+    scores = suffix_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000)
+    score = {r.doc_id: r.score for r in scores.collect()}
+    assert score[1000] > score[1001] + 1.5
+    assert abs(score[1002] - score[1003]) < 0.2
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates_equal_all_pairs(docs, empty, size):
     sets = []
