@@ -7,7 +7,8 @@ compared with each other. Similar classes stay together on some path of some tre
 trees make it surer. Every link is then confirmed on the full shingle sets.
 
 Nodes of many similar classes stay large. A few comparisons link most of their classes, and
-then all that are not linked yet are compared with the whole node.
+then all that are not linked yet are compared with the whole node. Most pairs there may miss
+the wanted similarity by little, so full sets are compared in place and only links come out.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -111,15 +113,16 @@ def _leaves(classes: DataFrame, *, trees: int = 6, depth: int = 6) -> DataFrame:
 
 
 def candidate_pairs(classes: DataFrame, leaves: DataFrame, similarity: float, *, margin: float = 0.12) -> DataFrame:
-    """``a, b, likeness`` for classes that meet in a small node and share enough minwise
+    """``a, b, likeness, whole`` for classes that meet in a small node and share enough minwise
     values to be ``similarity`` alike, give or take ``margin``.
 
     Large nodes are dealt into small ones at random here; ``pairs_between`` finds the rest.
+    ``whole`` tells pairs that meet in a node which was small by itself.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["path"]):
             edges = group_edges(table.column("path").to_numpy())
-            order, sizes = table.column("vertex").to_numpy(), table.column("n_shingles").to_numpy()
+            order, sizes, whole = (table.column(c).to_numpy() for c in ("vertex", "n_shingles", "whole"))
             values = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(-1, VALUES)
             found = []
             for first, end in zip(edges[:-1], edges[1:]):
@@ -130,50 +133,91 @@ def candidate_pairs(classes: DataFrame, leaves: DataFrame, similarity: float, *,
                 if len(i):
                     alike = (values[i] == values[j]).mean(axis=1)
                     good = alike >= similarity - margin
-                    found.append((order[i[good]], order[j[good]], alike[good]))
+                    found.append((order[i[good]], order[j[good]], alike[good], whole[i[good]]))
             if found:
-                a, b, alike = map(np.concatenate, zip(*found))
-                yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b), "likeness": alike})
+                a, b, alike, small = map(np.concatenate, zip(*found))
+                yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b), "likeness": alike, "whole": small})
 
     dealt = F.when(F.col("size") > NODE_SIZE, F.xxhash64("path", F.pmod(F.xxhash64("vertex", "path"), F.ceil(F.col("size") / NODE_SIZE))))
-    members = leaves.select("vertex", F.coalesce(dealt, "path").alias("path")).join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
-    pairs = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double")
-    return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
+    members = leaves.select("vertex", F.coalesce(dealt, "path").alias("path"), (F.col("size") <= NODE_SIZE).alias("whole")).join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
+    pairs = map_batches(members.repartition("path").sortWithinPartitions("path"), compare, "a long, b long, likeness double, whole boolean")
+    return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"), F.max("whole").alias("whole"))
 
 
-def pairs_between(classes: DataFrame, large: DataFrame, groups: DataFrame, similarity: float, *, block: int = 1000, margin: float = 0.12) -> DataFrame:
+def _joining(sets: list[np.ndarray], held: np.ndarray, group: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[list[int], list[int]]:
+    """Those of the pairs ``a, b`` that are similar on their full sets and join two groups.
+
+    ``a`` is sorted. ``held`` has a zero for every number in the sets. Joined groups become one
+    in ``group``.
+    """
+    links = ([], [])
+    edges = group_edges(a)
+    for first, end in zip(edges[:-1], edges[1:]):
+        one, others = a[first], b[first:end]
+        others = others[group[others] != group[one]]
+        if not len(others):
+            continue
+        held[sets[one]] = 1
+        compared = [sets[k] for k in others]
+        sizes = np.fromiter(map(len, compared), np.int64, len(compared))
+        common = np.add.reduceat(held[np.concatenate(compared)], np.cumsum(sizes) - sizes, dtype=np.int64)
+        held[sets[one]] = 0
+        for other in others[common >= similarity * (len(sets[one]) + sizes - common) - 1e-9]:
+            if group[other] != group[one]:
+                group[group == group[other]] = group[one]
+                links[0].append(one)
+                links[1].append(other)
+    return links
+
+
+def pairs_between(classes: DataFrame, large: DataFrame, groups: DataFrame, similarity: float, *, full: DataFrame | None = None,
+                  block: int = 1000, margin: float = 0.12) -> DataFrame:
     """``a, b`` for all classes that meet in a ``large`` node, are in different ``groups`` and
     share enough minwise values.
 
-    Nodes of more than ``block`` classes are compared block by block in separate tasks.
+    With the ``full`` sets, ``vertex, shingles``, these pairs are confirmed where they are found.
+    Only links come out then, and no more than it takes to join their groups. Nodes of more than
+    ``block`` classes, or a thousand times as many shingles, are compared block by block in
+    separate tasks.
     """
+    exact = full is not None
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["part"]):
+        for table in whole_groups(batches, ["part"], 1 if exact else 20_000):
             vertex, sizes, group, blocks, across = (table.column(c).to_numpy() for c in ("vertex", "n_shingles", "group", "block", "across"))
             values = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(-1, VALUES)
             edges, runs = group_edges(table.column("part").to_numpy()), group_edges(table.column("part").to_numpy(), group)
             ends = edges[np.searchsorted(edges, runs[:-1], "right")]
+            if exact:
+                numbers = np.unique(pc.list_flatten(table.column("shingles")).to_numpy(), return_inverse=True)[1]
+                sets, held, group = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(numbers), np.int8), group.copy()
             for start, stop, end in zip(runs[:-1], runs[1:], ends):  # a group against those after it
                 step = max(1, 65_536 // max(1, end - stop))
                 for top in range(start, stop, step) if stop < end else ():
                     i, j = slice(top, min(top + step, stop)), slice(stop, end)
                     near = np.minimum(sizes[i, None], sizes[j]) >= similarity * np.maximum(sizes[i, None], sizes[j])
-                    near &= ~across[start] | (blocks[i, None] != blocks[j])
+                    near &= (~across[start] | (blocks[i, None] != blocks[j])) & (group[i, None] != group[j])
                     a, b = np.nonzero(near)
                     good = np.count_nonzero(values[a + top] == values[b + stop], axis=1) >= (similarity - margin) * VALUES
-                    if good.any():
-                        a, b = vertex[a[good] + top], vertex[b[good] + stop]
+                    a, b = a[good] + top, b[good] + stop
+                    if exact and len(a):
+                        a, b = _joining(sets, held, group, a, b, similarity)
+                    if len(a):
+                        a, b = vertex[a], vertex[b]
                         yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
-    grouped = large.join(groups, F.col("vertex") == F.col("node"), "left").select("vertex", "path", F.coalesce("component", "vertex").alias("group"))
-    parted = grouped.groupBy("path").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    blocks = F.ceil(F.col("size") / block)
+    sized = large.select("vertex", "path").join(classes.select("vertex", "n_shingles"), "vertex")
+    grouped = sized.join(groups, F.col("vertex") == F.col("node"), "left").select("vertex", "path", "n_shingles", F.coalesce("component", "vertex").alias("group"))
+    parted = grouped.groupBy("path").agg(F.count("*").alias("size"), (F.sum("n_shingles") / 1000).alias("weight"), F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    blocks = F.ceil(F.greatest("size", "weight") / block)
     dealt = grouped.join(parted.select("path", blocks.alias("blocks")), "path").withColumn("block", F.pmod(F.xxhash64("vertex", "path"), "blocks"))
     # Each block meets every block of its node once, itself included.
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     part = F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other"))
     members = met.select("vertex", "group", "block", (F.col("block") != F.col("other")).alias("across"), part.alias("part"))
     members = members.join(classes.select("vertex", "n_shingles", F.substring("minwise", 1, VALUES).alias("low")), "vertex")
+    if exact:
+        members = members.join(full, "vertex")
     return map_batches(members.repartition("part").sortWithinPartitions("part", "group"), compare, "a long, b long").distinct()
 
 
@@ -209,14 +253,15 @@ def _grouped(docs: DataFrame, size: int, similarity: float) -> DataFrame:
         return both.where(F.col("common") >= similarity * (F.size("in_a") + F.size("in_b") - F.col("common")) - 1e-9).select("a", "b")
 
     # Each class is first held against the likeliest one before it, which joins up most
-    # groups; of the other pairs, only those between different groups can still matter.
+    # groups; of the other pairs, only those between different groups can still matter. Large
+    # nodes are compared in whole then, so the few pairs known from them are not needed any more.
     likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
     links = staged(confirmed(likeliest), "links")
     groups = components(links)
     a, b = (groups.select(F.col("node").alias(v), F.col("component").alias(f"group_{v}")) for v in "ab")
-    apart = pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    apart = apart.select("a", "b").union(pairs_between(sketches, large, groups, similarity)).distinct()
-    groups = components(links.union(confirmed(apart.join(likeliest, ["a", "b"], "left_anti"))))
+    apart = pairs.where("whole").join(a, "a", "left").join(b, "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+    between = pairs_between(sketches, large, groups, similarity, full=full)
+    groups = components(links.union(between).union(confirmed(apart.join(likeliest, ["a", "b"], "left_anti"))))
 
     named = signed.select("row", "doc_id", "text_hash", "n_shingles", "shingles_hash").join(classes.select("shingles_hash", "vertex"), "shingles_hash", "left")
     named = named.join(groups, F.col("vertex") == F.col("node"), "left")

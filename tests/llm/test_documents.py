@@ -271,6 +271,19 @@ def test_large_nodes_are_compared_in_whole(spark, block):
     assert _rows(near_duplicates.pairs_between(classes, nodes, groups, 0.8, block=block)) == ["(100, 37)"]
 
 
+@pytest.mark.parametrize("block", [1000, 12])
+def test_near_copies_that_miss_the_similarity_make_no_pairs(spark, block):
+    """Made-up classes with equal sketches: the sets of 0 to 19 are equal, all others share 3 of 5 shingles."""
+    classes = spark.createDataFrame([(k, 4, bytearray(256)) for k in range(60)], "vertex long, n_shingles long, minwise binary")
+    full = spark.createDataFrame([(k, [1, 2, 3, 4 if k < 20 else 10 + k]) for k in range(60)], "vertex long, shingles array<long>")
+    nodes = classes.select("vertex", F.lit(5).cast("long").alias("path"))
+    alone = spark.createDataFrame([], "node long, component long")
+    links = near_duplicates.pairs_between(classes, nodes, alone, 0.8, full=full, block=block)
+    assert {r.node for r in near_duplicates.components(links).where("component = 0").collect()} == set(range(20))
+    assert links.where("a >= 20 OR b >= 20").count() == 0
+    assert links.count() < (20 if block == 1000 else 190)
+
+
 @pytest.mark.parametrize("group_size", [20_000, 2])
 def test_removed_passages_equal_all_windows(docs, empty, group_size):
     split = [(t or "").encode().split() for _, t, *_ in ROWS]
