@@ -107,6 +107,9 @@ def test_a_crowded_key_gives_all_pairs_over_many_tasks(spark):
         assert pairs.count() == pairs.distinct().count() == left.join(right, F.col("ka") == F.col("kb")).count()
         tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
         assert max(tasks) < 0.3 * sum(tasks), tasks
+        lists = spread_join(left, right, [("ka", "kb")], part_rows=200, listed="found")
+        assert lists.select(F.max(F.size("found"))).first()[0] < 400
+        assert sorted(lists.select("a", F.explode("found.b")).collect()) == sorted(pairs.select("a", "b").collect())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 

@@ -63,3 +63,10 @@ def test_billing_looks_up_products_last(spark):
     plan = _plan(jobs.billing_report(spark, data_dir("sf0.001")))
     last_join = next(line for line in plan.splitlines() if "Join" in line)
     assert "cat_item_code" in last_join
+
+
+@pytest.mark.parametrize("report", ["sales_trace", "sales_trace_audit"])
+def test_sorted_trace_shuffles_lists_of_invoices_and_not_pairs(spark, report):
+    plan = _plan(getattr(jobs, report)(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert plan.index("Sort [") < plan.rindex("Generate explode(invoices") < plan.index("Exchange")
