@@ -9,6 +9,8 @@ import io
 import pytest
 
 from salesflow import jobs
+from salesflow.plans import trace
+from salesflow.sources.tables import Tables
 from tests.support import data_dir
 
 BATCH_REPORTS = [
@@ -70,3 +72,9 @@ def test_sorted_trace_shuffles_lists_of_invoices_and_not_pairs(spark, report):
     plan = _plan(getattr(jobs, report)(spark, data_dir("sf0.001")))
     assert plan.count("Exchange rangepartitioning") == 1
     assert plan.index("Sort [") < plan.rindex("Generate explode(invoices") < plan.index("Exchange")
+
+
+def test_trace_of_all_lots_shuffles_no_more_than_the_trace(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    plain = _plan(trace.trace_rows(tables, jobs.DEFAULT_REPORT_DATE))
+    assert _plan(trace.trace_by_lot(tables, None, jobs.DEFAULT_REPORT_DATE)).count("Exchange") <= plain.count("Exchange")
