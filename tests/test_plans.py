@@ -74,6 +74,10 @@ def test_sorted_trace_shuffles_lists_of_invoices_and_not_pairs(spark, report):
     assert plan.index("Sort [") < plan.rindex("Generate explode(invoices") < plan.index("Exchange")
 
 
+def test_stored_snapshot_is_read_without_a_shuffle(spark):
+    assert "Exchange" not in _plan(jobs.sales_trace_snapshot(spark, data_dir("sf0.001")))
+
+
 def test_trace_of_all_lots_shuffles_no_more_than_the_trace(spark):
     tables = Tables(spark, data_dir("sf0.001"))
     plain = _plan(trace.trace_rows(tables, jobs.DEFAULT_REPORT_DATE))
