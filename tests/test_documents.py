@@ -109,7 +109,9 @@ def test_a_crowded_key_gives_all_pairs_over_many_tasks(spark):
         assert max(tasks) < 0.3 * sum(tasks), tasks
         lists = spread_join(left, right, [("ka", "kb")], part_rows=200, listed="found")
         assert lists.select(F.max(F.size("found"))).first()[0] < 400
-        assert sorted(lists.select("a", F.explode("found.b")).collect()) == sorted(pairs.select("a", "b").collect())
+        unfolded = lists.select("a", F.explode("found.b").alias("b"))
+        same = [F.count("*"), F.bit_xor(F.xxhash64("a", "b"))]
+        assert unfolded.agg(*same).first() == pairs.agg(*same).first()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
